@@ -97,12 +97,13 @@ def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- parameters -------------------------------------------------------------
 
 def latest_run_id(ctx: Context) -> int:
-    """The newest run of the landed files (a one-value aggregate)."""
-    return int(ctx.tables.extract_files.agg(F.max("run_id")).first()[0])
+    """The run processed by run-scoped jobs (see ``Context.default_run_id``)."""
+    return ctx.default_run_id()
 
 
 def latest_run_date(ctx: Context):
-    return ctx.tables.extract_files.agg(F.max("run_date")).first()[0]
+    """The date used by date-scoped jobs: that run's date."""
+    return ctx.run_date_of(ctx.default_run_id())
 
 
 # --- filters ----------------------------------------------------------------
@@ -131,7 +132,7 @@ def ledger_before(ctx: Context, run_id: int) -> DataFrame:
 
 
 def exclude_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the latest run whose key is blank or not yet in its month's ledger."""
+    """Rows of the default run whose key is blank or not yet in its month's ledger."""
     ctx = Context(spark, tables_dir)
     r = latest_run_id(ctx)
     rows = ctx.conformed(files=ctx.files.where(F.col("run_id") == r))
@@ -141,7 +142,7 @@ def exclude_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the latest run date's extracts that cover that date's month."""
+    """Rows of the default run date's extracts that cover that date's month."""
     ctx = Context(spark, tables_dir)
     d = latest_run_date(ctx)
     files = ctx.files.where((F.col("run_date") == F.lit(d)) & _filters.in_month_of(d))
@@ -200,7 +201,7 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger before the latest run united with that run's new keys."""
+    """The ledger before the default run united with that run's new keys."""
     ctx = Context(spark, tables_dir)
     r = latest_run_id(ctx)
     before = ledger_before(ctx, r)

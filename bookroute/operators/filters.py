@@ -13,15 +13,14 @@ from bookroute.sources.rules import RuleLists
 
 def exclude_statuses(conformed: DataFrame, rules: RuleLists) -> DataFrame:
     """Rows whose upper-cased status is not on the excluded list; blank passes."""
-    keyed = conformed.withColumn("_status_key", F.upper("Status"))
-    denied = rules.values(STATUS_EXCLUDE).withColumnRenamed("value", "_status_key")
-    return keyed.join(denied, "_status_key", "left_anti").drop("_status_key")
+    flagged = rules.flag(conformed, STATUS_EXCLUDE, F.upper("Status"), "_excluded")
+    return flagged.where(~F.col("_excluded")).drop("_excluded")
 
 
 def exclude_corporates(conformed: DataFrame, rules: RuleLists) -> DataFrame:
     """Rows whose corporate equals no deny entry exactly; blank passes."""
-    denied = rules.values(CORPORATE_DENY).withColumnRenamed("value", "Corporate")
-    return conformed.join(denied, "Corporate", "left_anti")
+    flagged = rules.flag(conformed, CORPORATE_DENY, "Corporate", "_denied")
+    return flagged.where(~F.col("_denied")).drop("_denied")
 
 
 def exclude_processed(conformed: DataFrame, ledger: DataFrame) -> DataFrame:

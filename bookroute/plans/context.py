@@ -31,12 +31,15 @@ class Context:
 
     @cached_property
     def rules(self) -> RuleLists:
-        return RuleLists.from_table(self.tables.routing_rules)
+        return RuleLists.from_table(self.tables.routing_rules.persist())
 
     @cached_property
     def files(self) -> DataFrame:
-        """Every landed file with ``period``, ``counted``, ``copy_no`` and ``copies``."""
-        return counted_extracts(self.tables.extract_files)
+        """Every landed file with ``period``, ``counted``, ``copy_no`` and ``copies``.
+
+        One row per landed workbook (metadata, not booking rows); it is kept
+        in memory because every job joins it to the rows, often twice."""
+        return counted_extracts(self.tables.extract_files).persist()
 
     @cached_property
     def files_broadcast_ok(self) -> bool:
@@ -54,6 +57,19 @@ class Context:
         joined = attach_files(self.tables.extract_rows, layout, self.files_broadcast_ok)
         return conform(joined, fields)
 
+    def default_run_id(self) -> int:
+        """The run a run-scoped job processes when none is named: the latest
+        month-close run (on a 1st, fetching two months), else the latest run."""
+        runs = self.tables.extract_files.select("run_id", "run_date")
+        row = runs.agg(
+            F.max(F.when(F.dayofmonth("run_date") == 1, F.col("run_id"))).alias("close"),
+            F.max("run_id").alias("last"),
+        ).first()
+        return int(row["close"] if row["close"] is not None else row["last"])
+
+    def run_date_of(self, run_id: int):
+        return self.tables.extract_files.where(F.col("run_id") == run_id).agg(F.max("run_date")).first()[0]
+
     @cached_property
     def legacy(self) -> DataFrame:
         """The old stores' keys: (period, BookingNo, run_id = 0)."""

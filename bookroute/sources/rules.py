@@ -1,4 +1,10 @@
-"""Routing rule lists, kept as small DataFrames for broadcast membership joins."""
+"""Routing rule lists and membership tests against them.
+
+The lists are configuration (a few hundred entries). After one count checks
+their size, they are held as literal sets, so a membership test compiles to
+a hash-set lookup inside whole-stage code generation with no join at all.
+Lists above the bound fall back to joins against the rule table.
+"""
 
 from __future__ import annotations
 
@@ -24,13 +30,27 @@ class RuleLists:
 
     rules: DataFrame
     broadcast_ok: bool
+    literal: dict[str, list[str]] | None = None
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> RuleLists:
         rules = rules.select("rule_id", "list_name", "value")
-        # One small action bounds the size of what is broadcast.
+        # One small action bounds the size of what is broadcast or inlined.
         n = rules.count()
-        return cls(rules=rules, broadcast_ok=n <= MAX_BROADCAST_RULES)
+        if n > MAX_BROADCAST_RULES:
+            return cls(rules=rules, broadcast_ok=False)
+        lists: dict[str, set[str]] = {}
+        for r in rules.where(F.col("value").isNotNull()).select("list_name", "value").collect():
+            lists.setdefault(r.list_name, set()).add(r.value)
+        return cls(rules=rules, broadcast_ok=True, literal={k: sorted(v) for k, v in lists.items()})
+
+    def contains(self, list_name: str, on: Column | str) -> Column | None:
+        """Membership of ``on`` in a list as a literal-set test, when inlined."""
+        if self.literal is None:
+            return None
+        on = F.col(on) if isinstance(on, str) else on
+        values = self.literal.get(list_name, [])
+        return on.isin(*values) if values else F.lit(False)
 
     def values(self, list_name: str) -> DataFrame:
         """Distinct values of one list, as a one-column DataFrame ``value``."""
@@ -39,6 +59,9 @@ class RuleLists:
 
     def flag(self, df: DataFrame, list_name: str, on: Column | str, name: str) -> DataFrame:
         """Add boolean column ``name``: whether ``on`` equals an entry of the list."""
+        inline = self.contains(list_name, on)
+        if inline is not None:
+            return df.withColumn(name, F.coalesce(inline, F.lit(False)))
         on = F.col(on) if isinstance(on, str) else on
         marks = self.values(list_name).select(F.col("value").alias(f"_v_{name}"), F.lit(True).alias(f"_m_{name}"))
         out = df.join(marks, on == F.col(f"_v_{name}"), "left")
