@@ -215,6 +215,23 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every report of the backfill as a one-sheet workbook (empty
+    reports included), write the files, and return them with their content."""
+    from bookroute.session import ship_package
+    from bookroute.sinks.workbooks import export_workbooks, write_workbook_files
+
+    ship_package(spark)
+    ctx = Context(spark, tables_dir)
+    store = _fresh_store(spark, "export_report_workbooks")
+    rows = store.stage(ctx.route_rows(), "report-rows")
+    sets = ctx.files.where("counted").select("branch_id", "run_id", "run_date", "period").distinct()
+    names = delivery.report_names(delivery.report_grid(sets, ctx.tables.report_routes))
+    books = store.stage(export_workbooks(rows, names), "workbooks")
+    write_workbook_files(books, store.path("workbooks"))
+    return books
+
+
 def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole ledger from the old stores and the extracts, stored
     by month, and return it as read back."""
