@@ -196,7 +196,7 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         ctx.tables.extract_files,
         _audit.filter_funnel(counted, routed),
         _audit.route_counts(counted, routed),
-        ctx.ledger(),
+        ctx.ledger_from(routed),
     )
 
 

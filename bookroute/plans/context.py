@@ -90,6 +90,20 @@ class Context:
     def route_rows(self, order: tuple[str, ...] = RUN_ORDER) -> DataFrame:
         return route_rows(self.routed(order))
 
+    def ledger_from(self, judged: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+        """The final ledger from already judged rows: prior keys plus the keys
+        of kept rows, whose extract is by construction the key's first
+        surviving one. Saves recomputing the claims when the rows are at hand."""
+        held = self.legacy if prior is None else prior
+        added = judged.where((F.col("outcome") == "kept") & (F.col("BookingNo") != "")).select(
+            "period", "BookingNo", F.col("run_id").cast("long"), F.col("extract_id").cast("long")
+        ).distinct()
+        base = held.select(
+            "period", "BookingNo", F.col("run_id").cast("long"),
+            (F.col("extract_id") if "extract_id" in held.columns else F.lit(None)).cast("long").alias("extract_id"),
+        )
+        return base.unionByName(added)
+
     def ledger(self, order: tuple[str, ...] = RUN_ORDER, conformed: DataFrame | None = None,
                prior: DataFrame | None = None) -> DataFrame:
         """The final ledger: prior keys (null extract_id) and every key added by

@@ -21,7 +21,7 @@ from bookroute.operators.ranking import rank_extracts
 from bookroute.operators.routing import report, route_rows
 from bookroute.plans.context import Context
 from bookroute.plans.snapshot import publish_snapshot
-from bookroute.schema import COUNTED_ROUTES, REPORT_ROUTES, report_columns
+from bookroute.schema import COUNTED_ROUTES, REPORT_ROUTES, REVIEW_COLUMN, REVIEW_HEADER, report_headers
 from bookroute.session import job_dir
 from bookroute.sinks.store import Store
 
@@ -39,13 +39,17 @@ def latest_run_id(ctx: Context) -> int:
     return ctx.default_run_id()
 
 
-def seed_ledger(ctx: Context, store: Store, before_run: int | None = None) -> None:
+def seed_ledger(ctx: Context, store: Store, before_run: int | None = None, judged: DataFrame | None = None) -> None:
     """Write the ledger as the runs before ``before_run`` left it: the legacy
-    keys as run 0 and each earlier key with the run that added it."""
-    files = ctx.files.where("counted")
-    if before_run is not None:
-        files = files.where(F.col("run_id") < before_run)
-    ledger = ctx.ledger(conformed=ctx.conformed(files=files))
+    keys as run 0 and each earlier key with the run that added it. With
+    ``judged`` (all counted extracts, judged), the keys come from its kept rows."""
+    if judged is not None:
+        ledger = ctx.ledger_from(judged)
+    else:
+        files = ctx.files.where("counted")
+        if before_run is not None:
+            files = files.where(F.col("run_id") < before_run)
+        ledger = ctx.ledger(conformed=ctx.conformed(files=files))
     store.replace_ledger_months(store.stage(ledger, "seed-ledger"))
 
 
@@ -66,16 +70,29 @@ def archive_run(ctx: Context, store: Store, run_id: int) -> None:
     )
 
 
-def write_run_reports(store: Store, rows: DataFrame, counts: DataFrame, run_id: int) -> None:
-    """Each route's report rows of the run, with an index of every report
-    (branch, period, route) and its row count, empty reports included."""
+def stored_report(rows: DataFrame, route: str) -> DataFrame:
+    """A route's report as written: its columns in order, headed as in the
+    report file ('Correct Cost Code'), with the report's ids."""
+    out = report(rows, route)
+    if REVIEW_COLUMN in out.columns:
+        out = out.withColumnRenamed(REVIEW_COLUMN, REVIEW_HEADER)
+    return out
+
+
+def report_index(counts: DataFrame) -> DataFrame:
+    """Every report (branch, run, period, route) of the counted extracts with
+    its row count, empty reports included."""
+    return counts.where(F.col("route").isin(*REPORT_ROUTES)).groupBy("branch_id", "run_id", "period", "route").agg(
+        F.sum("n").cast("long").alias("n_rows")
+    )
+
+
+def write_run_reports(store: Store, rows: DataFrame, run_id: int) -> None:
+    """Each route's report rows of the run, ordered as reported; every run
+    writes its folder, so an empty report keeps its schema on storage."""
     for route in REPORT_ROUTES:
-        out = report(rows, route).drop("run_id").orderBy("branch_id", "period", "extract_id", "row_no")
+        out = stored_report(rows, route).drop("run_id").orderBy("branch_id", "period", "extract_id", "row_no")
         store.write_run(f"reports/{route}", out, run_id)
-    index = counts.where(F.col("route").isin(*REPORT_ROUTES)).groupBy("branch_id", "period", "route").agg(
-        F.sum("n").alias("n_rows")
-    )
-    store.write_run("report_index", index, run_id)
 
 
 def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None = None) -> DataFrame:
@@ -100,7 +117,7 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
 
     counted_list = counted.select("extract_id", "branch_id", "run_id", "run_date", "period")
     counts = audit.route_counts(counted_list, routed)
-    write_run_reports(store, rows, counts, run_id)
+    write_run_reports(store, rows, run_id)
     step_done("reports")
 
     funnel = audit.filter_funnel(counted_list, routed)
@@ -140,6 +157,13 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
     return rows
 
 
+def rows_as_routed(rows: DataFrame) -> DataFrame:
+    """Route rows regrouped as kept rows with their ``routes`` list (for counts)."""
+    return rows.groupBy("extract_id", "row_no").agg(F.collect_list("route").alias("routes")).withColumn(
+        "outcome", F.lit("kept")
+    )
+
+
 def _fresh_store(spark: SparkSession, job: str) -> Store:
     return Store(spark, job_dir(spark, job))
 
@@ -170,26 +194,14 @@ def retry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill(ctx: Context, store: Store) -> DataFrame:
-    """Process every counted extract in run order, as one set-based job, and
-    write reports, counts, outbox and the ledger for all runs at once."""
-    counted = ctx.files.where("counted")
+    """Process every counted extract in run order as one set-based job; write
+    each route's reports for all runs at once, then the ledger. Returns the
+    report rows as staged on storage."""
     routed = store.stage(ctx.routed().drop("landed_at", "run_date"), "backfill")
     rows = route_rows(routed)
-    counted_list = counted.select("extract_id", "branch_id", "run_id", "run_date", "period")
-    counts = audit.route_counts(counted_list, routed)
     for route in REPORT_ROUTES:
-        store.write_runs(f"reports/{route}", report(rows, route))
-    store.write_runs(
-        "report_index",
-        counts.where(F.col("route").isin(*REPORT_ROUTES)).groupBy("branch_id", "run_id", "period", "route")
-        .agg(F.sum("n").alias("n_rows")),
-    )
-    store.write_runs("funnel", audit.filter_funnel(counted_list, routed))
-    store.write_runs("route_counts", counts)
-    grid = delivery.report_grid(counted_list.select("branch_id", "run_id", "run_date", "period").distinct(),
-                                ctx.tables.report_routes)
-    store.write_runs("outbox", delivery.outbox(grid, delivery.report_row_counts(rows)))
-    seed_ledger(ctx, store)
+        store.write_runs(f"reports/{route}", stored_report(rows, route), fresh=True)
+    seed_ledger(ctx, store, judged=routed)
     return rows
 
 
@@ -204,9 +216,10 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the column names read back from storage."""
     ctx = Context(spark, tables_dir)
     store = _fresh_store(spark, "write_reports")
-    backfill(ctx, store)
-    index = store.read("report_index")
-    stored = {route: [c for c in store.read(f"reports/{route}").columns if c in report_columns(route)]
+    rows = backfill(ctx, store)
+    counted = ctx.files.where("counted").select("extract_id", "branch_id", "run_id", "run_date", "period")
+    index = report_index(audit.route_counts(counted, rows_as_routed(rows)))
+    stored = {route: [c for c in store.read(f"reports/{route}").columns if c in report_headers(route)]
               for route in REPORT_ROUTES}
     cols = F.create_map(*[x for route in REPORT_ROUTES for x in (F.lit(route), F.array(*[F.lit(c) for c in stored[route]]))])
     return index.select(

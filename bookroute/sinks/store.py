@@ -51,16 +51,15 @@ class Store:
         no run_id column). An empty ``df`` still leaves its schema on storage."""
         df.drop("run_id").write.mode("overwrite").parquet(self.path(table, f"run_id={run_id}"))
 
-    def write_runs(self, table: str, df: DataFrame) -> None:
-        """Write many runs at once, replacing the folders of the runs present."""
+    def write_runs(self, table: str, df: DataFrame, fresh: bool = False) -> None:
+        """Write many runs at once, replacing the folders of the runs present
+        (or, with ``fresh``, the whole table, as a backfill of every run does)."""
         # Rebalancing by run gives few files per run folder; adaptive
         # execution splits a large run over several tasks.
-        (
-            df.hint("rebalance", "run_id").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path(table))
-        )
+        writer = df.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id")
+        if not fresh:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
