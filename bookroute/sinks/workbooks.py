@@ -15,7 +15,6 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -115,37 +114,6 @@ def build_xlsx(sheet_name: str, header: list[str], rows_xml: list[str]) -> bytes
     return buf.getvalue()
 
 
-def read_xlsx(content: bytes) -> list[list[str | None]]:
-    """Rows of all sheets of an .xlsx, in order, as text (shared and inline
-    strings, and plain values); a header row opens each sheet."""
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-    out: list[list[str | None]] = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheets = sorted(
-            (n for n in z.namelist() if re.match(r"xl/worksheets/sheet\d+\.xml$", n)),
-            key=lambda n: int(re.findall(r"\d+", n)[-1]),
-        )
-        for name in sheets:
-            root = ElementTree.fromstring(z.read(name))
-            for row in root.iter(f"{{{ns['m']}}}row"):
-                vals = []
-                for c in row.findall("m:c", ns):
-                    t = c.get("t")
-                    if t == "inlineStr":
-                        vals.append("".join(x.text or "" for x in c.iter(f"{{{ns['m']}}}t")))
-                    elif t == "s":
-                        vals.append(shared[int(c.find("m:v", ns).text)])
-                    else:
-                        v = c.find("m:v", ns)
-                        vals.append(None if v is None else v.text)
-                out.append(vals)
-    return out
-
-
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("branch_id", T.LongType()),

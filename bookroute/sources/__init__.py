@@ -10,6 +10,7 @@ from bookroute.sources.extracts import (
 from bookroute.sources.ledger import legacy_keys
 from bookroute.sources.rules import RuleLists
 from bookroute.sources.tables import Tables
+from bookroute.sources.workbooks import read_workbooks, read_xlsx
 
 __all__ = [
     "RuleLists",
@@ -19,5 +20,7 @@ __all__ = [
     "header_check",
     "legacy_keys",
     "read_extracts",
+    "read_workbooks",
+    "read_xlsx",
     "tag_period",
 ]
