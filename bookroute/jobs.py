@@ -149,6 +149,17 @@ def current_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.conformed(files=files).select("extract_id", "row_no", "branch_id", "period", "BookingNo")
 
 
+def select_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each landed extract whose trip date lies in one of its run's
+    fetch windows: the rows the portal's date selection returns."""
+    ctx = Context(spark, tables_dir)
+    windows = extract_windows(spark, tables_dir)
+    rows = ctx.conformed(counted_only=False)
+    return _filters.select_window_rows(rows, windows).select(
+        "extract_id", "row_no", "run_date", "window", F.col("_date").alias("trip_date"), "BookingNo"
+    )
+
+
 def status_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six cleaned columns of every row of every extract whose header has them."""
     ctx = Context(spark, tables_dir)

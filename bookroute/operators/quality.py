@@ -19,17 +19,16 @@ from bookroute.schema import (
     STATUS_EXCLUDE,
     WHITESPACE,
 )
+from bookroute.operators.filters import trip_date
 from bookroute.sources.rules import RuleLists
 
-TRIP_FORMATS = ("dd-MM-yyyy HH:mm", "yyyy-MM-dd HH:mm:ss")
 COST_CODE_PATTERN = r"^CC-[0-9]+$"
 
 
 def trip_window_check(conformed: DataFrame) -> DataFrame:
     """Rows whose trip date-time is unreadable in both portal formats, or whose
     date lies outside the extract's month."""
-    ts = F.coalesce(*[F.try_to_timestamp(F.col("CabRequiredOn"), F.lit(f)) for f in TRIP_FORMATS])
-    df = conformed.withColumn("trip_date", F.to_date(ts))
+    df = conformed.withColumn("trip_date", trip_date("CabRequiredOn"))
     outside = (F.col("trip_date") < F.col("period")) | (F.col("trip_date") > F.last_day("period"))
     problem = F.when(F.col("trip_date").isNull(), "unreadable").when(outside, "outside_window")
     return df.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(

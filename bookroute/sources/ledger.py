@@ -45,3 +45,19 @@ def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return empty_ledger(spark)
         raise
+
+
+def import_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Import old per-month CSV stores, ``<root>/<MMM-yyyy>/<file>.csv``, each
+    with a header line naming ``BookingNo``, as distinct cleaned keys per
+    month (run 0). Headers may be padded; every cell is read as text, so keys
+    such as 'NA' stay keys."""
+    raw = (
+        spark.read.option("header", True).option("inferSchema", False).option("recursiveFileLookup", True)
+        .csv(root)
+    )
+    key = next((c for c in raw.columns if c.strip() == "BookingNo"), None)
+    if key is None:
+        return spark.createDataFrame([], "period date, BookingNo string, run_id long")
+    month = F.regexp_extract(F.input_file_name(), r"/([A-Z][a-z]{2}-[0-9]{4})/[^/]*$", 1)
+    return legacy_keys(raw.select(month.alias("store_month"), F.col(f"`{key}`").alias("BookingNo")))
