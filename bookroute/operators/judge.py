@@ -85,23 +85,23 @@ def judge(
     one in ``order``. Repeats of a key within its first surviving extract all
     survive; blank keys always pass the ledger."""
     flagged = flag_filters(conformed, rules)
+    # Joining on the aggregate's own keys lets the claims keep the
+    # partitioning of their aggregate: only the rows are shuffled for the join.
     first = claims(flagged, prior, order).select(
-        "period",
-        F.col("BookingNo").alias("_claim_key"),
-        F.lit(True).alias("_lookup"),
-        "claim",
+        "period", F.col("BookingNo").alias("_claim_key"), "claim"
     )
-    # Rows that need no lookup get a unique, never-matching join key, so they
-    # spread evenly over the shuffle instead of piling onto one blank key.
+    # Rows that need no lookup get a unique key that starts with a tab, which
+    # no cleaned key does, so it never matches; such rows spread evenly over
+    # the shuffle instead of piling onto one blank key.
     probe = flagged.withColumns(
         {
             "_lookup": _needs_ledger(),
             "_claim_key": F.when(_needs_ledger(), F.col("BookingNo")).otherwise(
-                F.concat_ws(":", F.col("extract_id").cast("string"), F.col("row_no").cast("string"))
+                F.concat(F.lit("\t"), F.col("extract_id").cast("string"), F.lit(":"), F.col("row_no").cast("string"))
             ),
         }
     )
-    joined = probe.join(first, ["period", "_claim_key", "_lookup"], "left")
+    joined = probe.join(first, ["period", "_claim_key"], "left")
     first_extract = F.col("claim.claim_extract_id") == F.col("extract_id")
     outcome = (
         F.when(F.col("excluded"), "status")

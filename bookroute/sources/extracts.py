@@ -51,7 +51,8 @@ def counted_extracts(files: DataFrame) -> DataFrame:
     newest = group.orderBy(F.desc("landed_at"), F.desc("extract_id"))
     oldest = group.orderBy("landed_at", "extract_id")
     return (
-        tagged.withColumn("counted", F.row_number().over(newest) == 1)
+        tagged.select("extract_id", "branch_id", "run_id", "run_date", "file_date", "landed_at", "header", "period")
+        .withColumn("counted", F.row_number().over(newest) == 1)
         .withColumn("copy_no", F.row_number().over(oldest))
         .withColumn("copies", F.count("*").over(group))
     )
