@@ -136,7 +136,7 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
     step_done("snapshot")
 
     keys = audit.new_keys(routed).select("period", "BookingNo", "extract_id")
-    held = store.ledger().where(F.col("run_id") < run_id).count()
+    held = ledger_size_before(store, run_id)
     n_new = keys.count()
     per_extract = counts.groupBy("extract_id").pivot("route", list(COUNTED_ROUTES)).agg(F.sum("n"))
     totals = funnel.join(per_extract, "extract_id", "left").agg(
@@ -164,6 +164,22 @@ def rows_as_routed(rows: DataFrame) -> DataFrame:
     )
 
 
+def ledger_size_before(store: Store, run_id: int) -> int:
+    """Ledger keys held before ``run_id``: the latest earlier audit row's size
+    when the store has one (no ledger scan), else a count of earlier keys."""
+    if store.exists("run_audit"):
+        prev = (
+            store.read("run_audit").where(F.col("run_id") < run_id)
+            .orderBy(F.desc("run_id")).select("run_id", "ledger_keys").limit(1).collect()
+        )
+        if prev:
+            added_since = store.ledger().where(
+                (F.col("run_id") > prev[0].run_id) & (F.col("run_id") < run_id)
+            ).count()
+            return int(prev[0].ledger_keys) + added_since
+    return store.ledger().where(F.col("run_id") < run_id).count()
+
+
 def _fresh_store(spark: SparkSession, job: str) -> Store:
     return Store(spark, job_dir(spark, job))
 
