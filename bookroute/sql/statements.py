@@ -4,6 +4,13 @@ that states the result of some jobs independently of the DataFrame code.
 Only jobs whose result SQL can state plainly are listed.
 """
 
+from bookroute.schema import NULL_TOKENS, STANDARD_FIELDS, WHITESPACE
+
+# The white space set as a DuckDB expression, and the null tokens as a list.
+_WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
 # Month start of each extract: of file_date when given, else of the run date.
 TAG_PERIOD = """
 SELECT extract_id, branch_id, run_id, run_date,
@@ -27,6 +34,95 @@ WHERE BookingNo IS NOT NULL
             || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> ''
 """
 
+def _cell(f: str) -> str:
+    cell = f"CASE WHEN p.\"p_{f}\" IS NOT NULL AND p.\"p_{f}\" <= len(r.cells) THEN r.cells[p.\"p_{f}\"] END"
+    return f"trim(COALESCE(CASE WHEN ({cell}) IN ({_TOKENS}) THEN NULL ELSE ({cell}) END, ''), {_WS}) AS \"{f}\""
+
+
+_FIELDS = ", ".join('"' + x + '"' for x in STANDARD_FIELDS)
+
+# Every extract row as the 17 cleaned standard fields, with ids and period;
+# header positions are resolved once per file.
+CONFORMED = f"""
+SELECT r.extract_id, r.row_no, p.branch_id, p.run_id, p.run_date, p.landed_at, p.period,
+       {", ".join(_cell(x) for x in STANDARD_FIELDS)}
+FROM extract_rows r JOIN (
+  SELECT extract_id, branch_id, run_id, run_date, landed_at,
+         CAST(date_trunc('month', COALESCE(CAST(file_date AS DATE), run_date)) AS DATE) AS period,
+         {", ".join(f"list_position(hs, '{x}') AS \"p_{x}\"" for x in STANDARD_FIELDS)}
+  FROM (SELECT *, list_transform(header, lambda h: trim(h, {_WS})) AS hs FROM extract_files)
+) p USING (extract_id)
+"""
+
+CONFORM_EXTRACTS = f"""
+SELECT extract_id, row_no, branch_id, run_id, period, {_FIELDS}
+FROM ({CONFORMED})
+"""
+
+# Rows of counted extracts (the last landed copy per branch, run and month),
+# judged: the first extract in run order where a key passes the filters
+# claims it, unless the old stores hold it.
+_JUDGED = f"""
+WITH c AS ({CONFORMED}),
+counted AS (
+  SELECT extract_id FROM (
+    SELECT extract_id, row_number() OVER (
+      PARTITION BY branch_id, run_id, CAST(date_trunc('month', COALESCE(CAST(file_date AS DATE), run_date)) AS DATE)
+      ORDER BY landed_at DESC, extract_id DESC) AS n
+    FROM extract_files) WHERE n = 1),
+rules AS (SELECT DISTINCT list_name, value FROM routing_rules),
+flagged AS (
+  SELECT c.*, (s.value IS NOT NULL) AS excluded, (d.value IS NOT NULL) AS denied
+  FROM c
+  SEMI JOIN counted USING (extract_id)
+  LEFT JOIN (SELECT value FROM rules WHERE list_name = 'status_exclude') s ON upper(c."Status") = s.value
+  LEFT JOIN (SELECT value FROM rules WHERE list_name = 'corporate_deny') d ON c."Corporate" = d.value),
+legacy AS ({READ_LEDGER}),
+firsts AS (
+  SELECT period, "BookingNo", arg_min(extract_id, (run_id, landed_at, extract_id)) AS claimer
+  FROM flagged WHERE NOT excluded AND NOT denied AND "BookingNo" <> ''
+  GROUP BY ALL),
+judged AS (
+  SELECT f.*,
+         CASE WHEN excluded THEN 'status' WHEN denied THEN 'corporate'
+              WHEN f."BookingNo" = '' THEN 'kept'
+              WHEN l."BookingNo" IS NOT NULL THEN 'ledger'
+              WHEN x.claimer = f.extract_id THEN 'kept'
+              ELSE 'ledger' END AS outcome
+  FROM flagged f
+  LEFT JOIN legacy l ON l.period = f.period AND l."BookingNo" = f."BookingNo"
+  LEFT JOIN firsts x ON x.period = f.period AND x."BookingNo" = f."BookingNo")
+"""
+
+ROUTE_ROWS = _JUDGED + f"""
+, routed AS (
+  SELECT j.*, (k.value IS NOT NULL) AS ka, (a.value IS NOT NULL) AS agent, upper(j."PaymentMode") = 'BTC' AS btc
+  FROM judged j
+  LEFT JOIN (SELECT value FROM rules WHERE list_name = 'key_account') k ON j."Corporate" = k.value
+  LEFT JOIN (SELECT value FROM rules WHERE list_name = 'allowed_agent') a ON j."BookingBy" = a.value
+  WHERE outcome = 'kept')
+SELECT branch_id, run_id, extract_id, row_no, period, route, {_FIELDS}
+FROM (
+  SELECT *, 'key_account' AS route FROM routed WHERE ka
+  UNION ALL SELECT *, 'btc' FROM routed WHERE agent AND btc
+  UNION ALL SELECT *, 'non_btc' FROM routed WHERE agent AND NOT btc)
+"""
+
+FILTER_FUNNEL = _JUDGED + """
+, files AS (
+  SELECT extract_id, branch_id, run_id,
+         CAST(date_trunc('month', COALESCE(CAST(file_date AS DATE), run_date)) AS DATE) AS period
+  FROM extract_files SEMI JOIN counted USING (extract_id))
+SELECT files.extract_id, files.branch_id, files.run_id, files.period,
+       CAST(count(judged.row_no) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE outcome = 'status') AS BIGINT) AS dropped_status,
+       CAST(count(*) FILTER (WHERE outcome = 'corporate') AS BIGINT) AS dropped_corporate,
+       CAST(count(*) FILTER (WHERE outcome = 'ledger') AS BIGINT) AS dropped_ledger,
+       CAST(count(*) FILTER (WHERE outcome = 'kept') AS BIGINT) AS survivors
+FROM files LEFT JOIN judged USING (extract_id)
+GROUP BY ALL
+"""
+
 # Month label and April-to-March fiscal year of each extract month.
 MONTH_LABEL = """
 SELECT DISTINCT p AS period, strftime(p, '%b-%Y') AS label
@@ -83,6 +179,10 @@ FROM t
 """
 
 ORACLE_SQL = {
+    "conform_extracts": CONFORM_EXTRACTS,
+    "route_rows": ROUTE_ROWS,
+    "backfill_runs": ROUTE_ROWS,
+    "filter_funnel": FILTER_FUNNEL,
     "tag_period": TAG_PERIOD,
     "read_ledger": READ_LEDGER,
     "month_label": MONTH_LABEL,

@@ -7,6 +7,9 @@ from bookroute import jobs
 from bookroute.sql.statements import ORACLE_SQL
 
 JOBS = {
+    "conform_extracts": jobs.conform_extracts,
+    "route_rows": jobs.route_rows,
+    "filter_funnel": jobs.filter_funnel,
     "tag_period": jobs.tag_period,
     "read_ledger": jobs.read_ledger,
     "month_label": jobs.month_label_of_periods,
@@ -23,6 +26,7 @@ def duck(tables_dir, sql):
     for t in ("extract_files", "extract_rows", "legacy_ledger", "routing_rules", "report_routes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     return con.execute(sql).fetchall()
 
 
