@@ -4,7 +4,7 @@ that states the result of some jobs independently of the DataFrame code.
 Only jobs whose result SQL can state plainly are listed.
 """
 
-from bookroute.schema import NULL_TOKENS, STANDARD_FIELDS, WHITESPACE
+from bookroute.schema import KEY_ACCOUNT_FIELDS, NULL_TOKENS, STANDARD_FIELDS, WHITESPACE
 
 # The white space set as a DuckDB expression, and the null tokens as a list.
 _WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
@@ -123,6 +123,95 @@ FROM files LEFT JOIN judged USING (extract_id)
 GROUP BY ALL
 """
 
+_FLAGS = _JUDGED + """
+, routed AS (
+  SELECT j.*, (k.value IS NOT NULL) AS ka, (a.value IS NOT NULL) AS agent, upper(j."PaymentMode") = 'BTC' AS btc
+  FROM judged j
+  LEFT JOIN (SELECT value FROM rules WHERE list_name = 'key_account') k ON j."Corporate" = k.value
+  LEFT JOIN (SELECT value FROM rules WHERE list_name = 'allowed_agent') a ON j."BookingBy" = a.value),
+route_rows AS (
+  SELECT *, 'key_account' AS route FROM routed WHERE outcome = 'kept' AND ka
+  UNION ALL SELECT *, 'btc' FROM routed WHERE outcome = 'kept' AND agent AND btc
+  UNION ALL SELECT *, 'non_btc' FROM routed WHERE outcome = 'kept' AND agent AND NOT btc)
+"""
+
+_KA = ", ".join('"' + x + '"' for x in KEY_ACCOUNT_FIELDS)
+
+KEY_ACCOUNT_REPORT = _FLAGS + f"""
+SELECT branch_id, run_id, extract_id, row_no, period, {_KA}, '' AS CorrectCostCode
+FROM route_rows WHERE route = 'key_account'
+"""
+
+BTC_REPORT = _FLAGS + f"""
+SELECT branch_id, run_id, extract_id, row_no, period, {_FIELDS} FROM route_rows WHERE route = 'btc'
+"""
+
+NON_BTC_REPORT = _FLAGS + f"""
+SELECT branch_id, run_id, extract_id, row_no, period, {_FIELDS} FROM route_rows WHERE route = 'non_btc'
+"""
+
+UNROUTED_ROWS = _FLAGS + f"""
+SELECT branch_id, run_id, extract_id, row_no, period, {_FIELDS}
+FROM routed WHERE outcome = 'kept' AND NOT ka AND NOT agent
+"""
+
+MONTH_CLOSE_CATCHUP = _FLAGS + f"""
+SELECT branch_id, run_id, extract_id, row_no, period, route, {_FIELDS}
+FROM route_rows
+WHERE period < CAST(date_trunc('month', strptime(CAST(run_id AS VARCHAR), '%Y%m%d')) AS DATE)
+"""
+
+NEW_KEYS = _JUDGED + """
+SELECT DISTINCT extract_id, "BookingNo", run_id, period FROM judged WHERE outcome = 'kept' AND "BookingNo" <> ''
+"""
+
+REBUILD_LEDGER = _JUDGED + """
+SELECT period, "BookingNo", run_id, CAST(NULL AS BIGINT) AS extract_id FROM legacy
+UNION ALL
+SELECT DISTINCT period, "BookingNo", run_id, extract_id FROM judged WHERE outcome = 'kept' AND "BookingNo" <> ''
+"""
+
+ROUTE_COUNTS = _FLAGS + """
+, files AS (
+  SELECT extract_id, branch_id, run_id,
+         CAST(date_trunc('month', COALESCE(CAST(file_date AS DATE), run_date)) AS DATE) AS period
+  FROM extract_files SEMI JOIN counted USING (extract_id)),
+grid AS (SELECT files.*, r.route FROM files, (VALUES ('key_account'), ('btc'), ('non_btc'), ('unrouted')) r(route)),
+hits AS (
+  SELECT extract_id, route FROM route_rows
+  UNION ALL SELECT extract_id, 'unrouted' FROM routed WHERE outcome = 'kept' AND NOT ka AND NOT agent)
+SELECT g.extract_id, g.branch_id, g.run_id, g.period, g.route, CAST(count(h.extract_id) AS BIGINT) AS n
+FROM grid g LEFT JOIN hits h ON h.extract_id = g.extract_id AND h.route = g.route
+GROUP BY ALL
+"""
+
+DROP_REASONS = _FLAGS + """
+SELECT extract_id, row_no, run_id, period, "BookingNo", outcome,
+       list_sort(list_filter([CASE WHEN outcome = 'kept' AND ka THEN 'key_account' END,
+                              CASE WHEN outcome = 'kept' AND agent AND btc THEN 'btc' END,
+                              CASE WHEN outcome = 'kept' AND agent AND NOT btc THEN 'non_btc' END],
+                             lambda x: x IS NOT NULL)) AS routes
+FROM routed
+"""
+
+EXCLUDE_STATUSES = f"""
+SELECT extract_id, row_no, run_id, period, "Status"
+FROM ({CONFORMED}) c
+WHERE upper("Status") NOT IN (SELECT value FROM routing_rules WHERE list_name = 'status_exclude')
+"""
+
+EXCLUDE_CORPORATES = f"""
+SELECT extract_id, row_no, run_id, period, "Corporate"
+FROM ({CONFORMED}) c
+WHERE "Corporate" NOT IN (SELECT value FROM routing_rules WHERE list_name = 'corporate_deny')
+"""
+
+MATCH_KEYS = f"""
+SELECT extract_id, row_no, upper("Status") AS status_key, upper("PaymentMode") AS payment_key,
+       "Corporate" AS corporate_key, "BookingBy" AS agent_key, "BookingNo" AS booking_key
+FROM ({CONFORMED}) c
+"""
+
 # Month label and April-to-March fiscal year of each extract month.
 MONTH_LABEL = """
 SELECT DISTINCT p AS period, strftime(p, '%b-%Y') AS label
@@ -183,6 +272,18 @@ ORACLE_SQL = {
     "route_rows": ROUTE_ROWS,
     "backfill_runs": ROUTE_ROWS,
     "filter_funnel": FILTER_FUNNEL,
+    "key_account_report": KEY_ACCOUNT_REPORT,
+    "btc_report": BTC_REPORT,
+    "non_btc_report": NON_BTC_REPORT,
+    "unrouted_rows": UNROUTED_ROWS,
+    "month_close_catchup": MONTH_CLOSE_CATCHUP,
+    "new_keys": NEW_KEYS,
+    "rebuild_ledger": REBUILD_LEDGER,
+    "route_counts": ROUTE_COUNTS,
+    "drop_reasons": DROP_REASONS,
+    "exclude_statuses": EXCLUDE_STATUSES,
+    "exclude_corporates": EXCLUDE_CORPORATES,
+    "match_keys": MATCH_KEYS,
     "tag_period": TAG_PERIOD,
     "read_ledger": READ_LEDGER,
     "month_label": MONTH_LABEL,

@@ -10,6 +10,18 @@ JOBS = {
     "conform_extracts": jobs.conform_extracts,
     "route_rows": jobs.route_rows,
     "filter_funnel": jobs.filter_funnel,
+    "key_account_report": jobs.key_account_report,
+    "btc_report": jobs.btc_report,
+    "non_btc_report": jobs.non_btc_report,
+    "unrouted_rows": jobs.unrouted_rows,
+    "month_close_catchup": jobs.month_close_catchup,
+    "new_keys": jobs.new_keys,
+    "rebuild_ledger": jobs.rebuild_ledger,
+    "route_counts": jobs.route_counts,
+    "drop_reasons": jobs.drop_reasons,
+    "exclude_statuses": jobs.exclude_statuses,
+    "exclude_corporates": jobs.exclude_corporates,
+    "match_keys": jobs.match_keys,
     "tag_period": jobs.tag_period,
     "read_ledger": jobs.read_ledger,
     "month_label": jobs.month_label_of_periods,
@@ -31,6 +43,8 @@ def duck(tables_dir, sql):
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     return v.isoformat() if hasattr(v, "isoformat") else v
 
 
