@@ -22,6 +22,11 @@ from bookroute.sources.rules import RuleLists
 from bookroute.sources.tables import Tables
 
 
+# A selection of at most this many files is pushed into the row scan as an
+# id list; larger selections rely on the join alone.
+MAX_PUSHED_IDS = 1_000
+
+
 class Context:
     """Inputs of one deployment, stored as Parquet tables under ``tables_dir``."""
 
@@ -50,11 +55,23 @@ class Context:
         files = self.files.where("counted") if counted_only else self.files
         return extract_layout(files)
 
+    def rows_of(self, files: DataFrame | None) -> DataFrame:
+        """Extract rows, restricted to ``files`` by a pushed-down id filter when
+        the selection is a few files (a run's or a date's extracts), so the
+        scan skips row groups by their statistics instead of reading all rows."""
+        rows = self.tables.extract_rows
+        if files is None:
+            return rows
+        ids = files.select("extract_id").limit(MAX_PUSHED_IDS + 1).collect()
+        if len(ids) <= MAX_PUSHED_IDS:
+            rows = rows.where(F.col("extract_id").isin([r.extract_id for r in ids]))
+        return rows
+
     def conformed(self, counted_only: bool = True, files: DataFrame | None = None,
                   fields: tuple[str, ...] = STANDARD_FIELDS) -> DataFrame:
         """Cleaned rows of (counted) extracts with their ids and period."""
         layout = extract_layout(files) if files is not None else self.layout(counted_only)
-        joined = attach_files(self.tables.extract_rows, layout, self.files_broadcast_ok)
+        joined = attach_files(self.rows_of(files), layout, self.files_broadcast_ok)
         return conform(joined, fields)
 
     def default_run_id(self) -> int:

@@ -61,7 +61,7 @@ def run_periods(ctx: Context, run_id: int) -> list:
 def archive_run(ctx: Context, store: Store, run_id: int) -> None:
     """Keep the raw rows of every extract landed by the run, copies included."""
     files = ctx.files.where(F.col("run_id") == run_id).select("extract_id", "branch_id", "period")
-    rows = ctx.tables.extract_rows.join(F.broadcast(files) if ctx.files_broadcast_ok else files, "extract_id")
+    rows = ctx.rows_of(files).join(F.broadcast(files) if ctx.files_broadcast_ok else files, "extract_id")
     (
         rows.select("extract_id", "row_no", "branch_id", "period", "cells")
         .write.mode("overwrite")

@@ -33,3 +33,11 @@ def test_ledger_scan_prunes_months(spark, sf001, tmp_path):
     p = plan(scan)
     assert "PartitionFilters: [" in p and "period" in p.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "PushedFilters: [" in p and "run_id" in p.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_run_rows_push_extract_ids_into_the_scan(spark, sf001):
+    ctx = Context(spark, sf001)
+    r = ctx.default_run_id()
+    p = plan(ctx.conformed(files=ctx.files.where(F.col("run_id") == r)))
+    pushed = p.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "In(extract_id" in pushed
