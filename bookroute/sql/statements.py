@@ -4,7 +4,7 @@ that states the result of some jobs independently of the DataFrame code.
 Only jobs whose result SQL can state plainly are listed.
 """
 
-from bookroute.schema import KEY_ACCOUNT_FIELDS, NULL_TOKENS, STANDARD_FIELDS, WHITESPACE
+from bookroute.schema import KEY_ACCOUNT_FIELDS, NULL_TOKENS, SNAPSHOT_FIELDS, STANDARD_FIELDS, WHITESPACE
 
 # The white space set as a DuckDB expression, and the null tokens as a list.
 _WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
@@ -212,6 +212,122 @@ SELECT extract_id, row_no, upper("Status") AS status_key, upper("PaymentMode") A
 FROM ({CONFORMED}) c
 """
 
+_REQUIRED = "[" + ", ".join("'" + x + "'" for x in STANDARD_FIELDS) + "]"
+_SNAPSHOT = "[" + ", ".join("'" + x + "'" for x in SNAPSHOT_FIELDS) + "]"
+
+# Header validation after stripping, case-sensitive.
+EXTRACT_HEADER_CHECK = f"""
+WITH h AS (SELECT extract_id, header, list_transform(header, lambda x: trim(x, {_WS})) AS hs FROM extract_files)
+SELECT extract_id,
+       list_filter({_REQUIRED}, lambda f: NOT list_contains(hs, f)) AS missing,
+       list_filter(hs, lambda x: NOT list_contains({_REQUIRED}, x)) AS extra,
+       list_transform(list_filter(list_zip(hs, range(1, len(hs) + 1)),
+                                  lambda z: list_position(hs, z[1]) = z[2] AND len(list_filter(hs, lambda y: y = z[1])) > 1),
+                      lambda z: z[1]) AS repeated,
+       len(list_filter({_SNAPSHOT}, lambda f: NOT list_contains(hs, f))) = 0 AS snapshot_ok,
+       hs <> header AS padded
+FROM h
+"""
+
+_SPLIT = "list_filter(list_transform(string_split(COALESCE({c}, ''), ','), lambda x: trim(x, " + _WS + ")), " \
+         "lambda x: x <> '' AND contains(x, '@') AND NOT contains(x, '***'))"
+
+PARSE_RECIPIENTS = f"""
+SELECT route, {_SPLIT.format(c="to_raw")} AS "to", {_SPLIT.format(c="cc_raw")} AS cc, {_SPLIT.format(c="bcc_raw")} AS bcc,
+       list_concat({_SPLIT.format(c="to_raw")}, {_SPLIT.format(c="cc_raw")}, {_SPLIT.format(c="bcc_raw")}) AS envelope,
+       array_to_string({_SPLIT.format(c="to_raw")}, ', ') AS to_header
+FROM report_routes
+"""
+
+PLAN_EXTRACT_DOWNLOADS = """
+WITH d AS (SELECT DISTINCT run_date FROM extract_files),
+w AS (
+  SELECT run_date, CAST(CASE WHEN day(run_date) = 1 THEN 2 ELSE 1 END AS INTEGER) AS window_no,
+         CAST(date_trunc('month', run_date) AS DATE) AS period FROM d
+  UNION ALL
+  SELECT run_date, 1, CAST(date_trunc('month', run_date) - INTERVAL 1 MONTH AS DATE) FROM d WHERE day(run_date) = 1
+)
+SELECT run_date, window_no, period, period AS from_date, CAST(last_day(period) AS DATE) AS to_date,
+       'Bookings_Data_' || strftime(period, '%B_%Y') || '_(Complete ' || strftime(period, '%B %Y') || ').xlsx' AS file_name,
+       CAST(year(period - INTERVAL 3 MONTH) AS VARCHAR) || '-' || CAST(year(period - INTERVAL 3 MONTH) + 1 AS VARCHAR) AS fiscal_year,
+       CASE WHEN year(run_date) <> year(period) OR month(run_date) <> month(period) OR day(run_date) = 1
+            THEN strftime(period, '%b-%Y') ELSE strftime(run_date, '%d-%b-%Y') END AS label
+FROM w
+"""
+
+STATUS_SNAPSHOT = f"""
+SELECT c.extract_id, c.row_no, "BookingNo", "Corporate", "CabRequiredOn", "Status", "Hub", "Run"
+FROM ({CONFORMED}) c
+JOIN ({EXTRACT_HEADER_CHECK}) h USING (extract_id)
+WHERE h.snapshot_ok
+"""
+
+KEY_ACCOUNT_COST_CODE_GAPS = _FLAGS + """
+SELECT extract_id, row_no, run_id, period, "BookingNo", "Corporate", "CostCode",
+       CASE WHEN "CostCode" = '' THEN 'blank' ELSE 'malformed' END AS problem
+FROM route_rows WHERE route = 'key_account' AND NOT regexp_full_match("CostCode", 'CC-[0-9]+')
+"""
+
+MONTHLY_ROUTE_VOLUME = _FLAGS + """
+SELECT branch_id, period, route, count(*) AS rows,
+       count(DISTINCT CASE WHEN "BookingNo" <> '' THEN "BookingNo" END) AS keys, count(DISTINCT run_id) AS runs
+FROM route_rows GROUP BY ALL
+"""
+
+UNROUTED_BY_AGENT = _FLAGS + """
+SELECT period, "BookingBy", count(*) AS rows,
+       count(DISTINCT CASE WHEN "BookingNo" <> '' THEN "BookingNo" END) AS keys, count(DISTINCT run_id) AS runs
+FROM routed WHERE outcome = 'kept' AND NOT ka AND NOT agent GROUP BY ALL
+"""
+
+BLANK_KEY_REPORTS = _FLAGS + """
+SELECT branch_id, period, route, count(*) AS rows, count(DISTINCT extract_id) AS extracts, count(DISTINCT run_id) AS runs
+FROM route_rows WHERE "BookingNo" = '' GROUP BY ALL
+"""
+
+MULTI_REPORT_ROWS = _FLAGS + """
+SELECT extract_id, row_no, run_id, period, CASE WHEN btc THEN 'btc' ELSE 'non_btc' END AS other_route,
+       "BookingNo", "Corporate", "BookingBy"
+FROM routed WHERE outcome = 'kept' AND ka AND agent
+"""
+
+DENIED_KEY_ACCOUNTS = f"""
+SELECT extract_id, row_no, run_id, period, "BookingNo", "Corporate"
+FROM ({CONFORMED}) c
+WHERE "Corporate" IN (SELECT value FROM routing_rules WHERE list_name = 'key_account'
+                      INTERSECT SELECT value FROM routing_rules WHERE list_name = 'corporate_deny')
+  AND upper("Status") NOT IN (SELECT value FROM routing_rules WHERE list_name = 'status_exclude')
+"""
+
+NEW_CORPORATE_NAMES = f"""
+SELECT "Corporate", min(run_id) AS first_run_id, max(run_id) AS last_run_id, count(*) AS rows,
+       "Corporate" IN (SELECT value FROM routing_rules WHERE list_name = 'corporate_deny') AS denied,
+       "Corporate" IN (SELECT value FROM routing_rules WHERE list_name = 'key_account') AS key_account
+FROM ({CONFORMED}) c WHERE "Corporate" <> '' GROUP BY "Corporate"
+"""
+
+CROSS_MONTH_KEYS = f"""
+WITH l AS ({REBUILD_LEDGER})
+SELECT "BookingNo", list(period ORDER BY period, run_id) AS periods, list(run_id ORDER BY period, run_id) AS run_ids
+FROM l GROUP BY "BookingNo" HAVING count(*) >= 2
+"""
+
+LEDGER_STATS = f"""
+WITH l AS ({REBUILD_LEDGER}),
+tagged AS (
+  SELECT run_id, CAST(date_trunc('month', COALESCE(CAST(file_date AS DATE), run_date)) AS DATE) AS period
+  FROM extract_files),
+runs AS (
+  SELECT DISTINCT period, run_id FROM tagged
+  UNION SELECT DISTINCT period, run_id FROM l WHERE run_id = 0),
+added AS (SELECT period, run_id, count(*) AS n FROM l GROUP BY ALL)
+SELECT r.period, r.run_id,
+       CAST((SELECT COALESCE(sum(n), 0) FROM added a WHERE a.period = r.period AND a.run_id < r.run_id) AS BIGINT) AS before,
+       CAST(COALESCE((SELECT n FROM added a WHERE a.period = r.period AND a.run_id = r.run_id), 0) AS BIGINT) AS added,
+       CAST((SELECT COALESCE(sum(n), 0) FROM added a WHERE a.period = r.period AND a.run_id <= r.run_id) AS BIGINT) AS after
+FROM runs r
+"""
+
 # Month label and April-to-March fiscal year of each extract month.
 MONTH_LABEL = """
 SELECT DISTINCT p AS period, strftime(p, '%b-%Y') AS label
@@ -284,6 +400,19 @@ ORACLE_SQL = {
     "exclude_statuses": EXCLUDE_STATUSES,
     "exclude_corporates": EXCLUDE_CORPORATES,
     "match_keys": MATCH_KEYS,
+    "extract_header_check": EXTRACT_HEADER_CHECK,
+    "parse_recipients": PARSE_RECIPIENTS,
+    "plan_extract_downloads": PLAN_EXTRACT_DOWNLOADS,
+    "status_snapshot": STATUS_SNAPSHOT,
+    "key_account_cost_code_gaps": KEY_ACCOUNT_COST_CODE_GAPS,
+    "monthly_route_volume": MONTHLY_ROUTE_VOLUME,
+    "unrouted_by_agent": UNROUTED_BY_AGENT,
+    "blank_key_reports": BLANK_KEY_REPORTS,
+    "multi_report_rows": MULTI_REPORT_ROWS,
+    "denied_key_accounts": DENIED_KEY_ACCOUNTS,
+    "new_corporate_names": NEW_CORPORATE_NAMES,
+    "cross_month_keys": CROSS_MONTH_KEYS,
+    "ledger_stats": LEDGER_STATS,
     "tag_period": TAG_PERIOD,
     "read_ledger": READ_LEDGER,
     "month_label": MONTH_LABEL,
