@@ -58,6 +58,20 @@ def run_periods(ctx: Context, run_id: int) -> list:
     return [r.period for r in ctx.files.where(F.col("run_id") == run_id).select("period").distinct().collect()]
 
 
+def warn_headers(ctx: Context, run_id: int) -> None:
+    """Log the run's extracts whose header lacks standard columns (they are
+    read as blank) or repeats a standard name (the first one is read)."""
+    from bookroute.sources.extracts import header_check
+
+    files = ctx.files.where(F.col("run_id") == run_id).select("extract_id", "header")
+    checks = header_check(files).where((F.size("missing") > 0) | (F.size("repeated") > 0))
+    for c in checks.limit(1000).collect():
+        if c.missing:
+            log.warning("extract %s lacks %s; read as blank", c.extract_id, ", ".join(c.missing))
+        if c.repeated:
+            log.warning("extract %s repeats %s; the first is read", c.extract_id, ", ".join(c.repeated))
+
+
 def archive_run(ctx: Context, store: Store, run_id: int) -> None:
     """Keep the raw rows of every extract landed by the run, copies included."""
     files = ctx.files.where(F.col("run_id") == run_id).select("extract_id", "branch_id", "period")
@@ -105,6 +119,7 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
             raise RunStopped(step)
 
     periods = run_periods(ctx, run_id)
+    warn_headers(ctx, run_id)
     archive_run(ctx, store, run_id)
     step_done("archive")
 
