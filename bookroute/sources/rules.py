@@ -35,13 +35,14 @@ class RuleLists:
     @classmethod
     def from_table(cls, rules: DataFrame) -> RuleLists:
         rules = rules.select("rule_id", "list_name", "value")
-        # One small action bounds the size of what is broadcast or inlined.
-        n = rules.count()
-        if n > MAX_BROADCAST_RULES:
+        # One bounded read: more entries than the bound means no inlining.
+        entries = rules.select("list_name", "value").limit(MAX_BROADCAST_RULES + 1).collect()
+        if len(entries) > MAX_BROADCAST_RULES:
             return cls(rules=rules, broadcast_ok=False)
         lists: dict[str, set[str]] = {}
-        for r in rules.where(F.col("value").isNotNull()).select("list_name", "value").collect():
-            lists.setdefault(r.list_name, set()).add(r.value)
+        for r in entries:
+            if r.value is not None:
+                lists.setdefault(r.list_name, set()).add(r.value)
         return cls(rules=rules, broadcast_ok=True, literal={k: sorted(v) for k, v in lists.items()})
 
     def contains(self, list_name: str, on: Column | str) -> Column | None:
