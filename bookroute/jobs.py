@@ -86,7 +86,7 @@ def non_btc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrouted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _unrouted_rows(Context(spark, tables_dir).routed())
+    return _unrouted_rows(Context(spark, tables_dir).routed(passing_only=True))
 
 
 def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def filter_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return _audit.route_counts(ctx.files.where("counted"), ctx.routed())
+    return _audit.route_counts(ctx.files.where("counted"), ctx.routed(passing_only=True))
 
 
 def new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,7 +405,7 @@ def duplicate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rows in the key-account report and in an agent report too."""
-    routed = Context(spark, tables_dir).routed()
+    routed = Context(spark, tables_dir).routed(passing_only=True)
     both = routed.where((F.col("outcome") == "kept") & F.col("key_account") & F.col("agent_ok"))
     return both.select(
         "extract_id", "row_no", "run_id", "period",
@@ -432,7 +432,7 @@ def _volume(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def unrouted_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _volume(_unrouted_rows(Context(spark, tables_dir).routed()), "period", "BookingBy")
+    return _volume(_unrouted_rows(Context(spark, tables_dir).routed(passing_only=True)), "period", "BookingBy")
 
 
 def monthly_route_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

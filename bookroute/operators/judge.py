@@ -76,6 +76,7 @@ def judge(
     rules: RuleLists,
     prior: DataFrame,
     order: tuple[str, ...] = RUN_ORDER,
+    passing_only: bool = False,
 ) -> DataFrame:
     """Give every conformed row its ``outcome``: 'status', 'corporate',
     'ledger' or 'kept', charged to the first filter it fails.
@@ -83,7 +84,9 @@ def judge(
     ``prior`` holds the (period, BookingNo) keys already in the ledger. Rows
     of many extracts and periods are judged at once, as if processed one by
     one in ``order``. Repeats of a key within its first surviving extract all
-    survive; blank keys always pass the ledger."""
+    survive; blank keys always pass the ledger. With ``passing_only``, rows
+    dropped by the status or deny filter are left out before the shuffle
+    (for consumers of surviving rows only)."""
     flagged = flag_filters(conformed, rules)
     # Joining on the aggregate's own keys lets the claims keep the
     # partitioning of their aggregate: only the rows are shuffled for the join.
@@ -93,7 +96,8 @@ def judge(
     # Rows that need no lookup get a unique key that starts with a tab, which
     # no cleaned key does, so it never matches; such rows spread evenly over
     # the shuffle instead of piling onto one blank key.
-    probe = flagged.withColumns(
+    probe = flagged.where(~F.col("excluded") & ~F.col("denied")) if passing_only else flagged
+    probe = probe.withColumns(
         {
             "_lookup": _needs_ledger(),
             "_claim_key": F.when(_needs_ledger(), F.col("BookingNo")).otherwise(

@@ -93,19 +93,21 @@ class Context:
         return legacy_keys(self.tables.legacy_ledger)
 
     def judged(self, order: tuple[str, ...] = RUN_ORDER, conformed: DataFrame | None = None,
-               prior: DataFrame | None = None) -> DataFrame:
+               prior: DataFrame | None = None, passing_only: bool = False) -> DataFrame:
         """Every row of the counted extracts with its outcome, judged in ``order``
         against ``prior`` (the legacy keys by default)."""
         rows = conformed if conformed is not None else self.conformed()
-        return judge(rows, self.rules, self.legacy if prior is None else prior, order)
+        return judge(rows, self.rules, self.legacy if prior is None else prior, order, passing_only)
 
     def routed(self, order: tuple[str, ...] = RUN_ORDER, conformed: DataFrame | None = None,
-               prior: DataFrame | None = None) -> DataFrame:
+               prior: DataFrame | None = None, passing_only: bool = False) -> DataFrame:
         """Judged rows with route flags and the ``routes`` list."""
-        return flag_routes(self.judged(order, conformed, prior), self.rules)
+        return flag_routes(self.judged(order, conformed, prior, passing_only), self.rules)
 
     def route_rows(self, order: tuple[str, ...] = RUN_ORDER) -> DataFrame:
-        return route_rows(self.routed(order))
+        """Report rows: only rows passing the status and deny filters are
+        shuffled for the ledger lookup."""
+        return route_rows(self.routed(order, passing_only=True))
 
     def ledger_from(self, judged: DataFrame, prior: DataFrame | None = None) -> DataFrame:
         """The final ledger from already judged rows: prior keys plus the keys

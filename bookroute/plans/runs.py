@@ -228,7 +228,7 @@ def backfill(ctx: Context, store: Store) -> DataFrame:
     """Process every counted extract in run order as one set-based job; write
     each route's reports for all runs at once, then the ledger. Returns the
     report rows as staged on storage."""
-    routed = store.stage(ctx.routed().drop("landed_at", "run_date"), "backfill")
+    routed = store.stage(ctx.routed(passing_only=True).drop("landed_at", "run_date"), "backfill")
     rows = route_rows(routed)
     for route in REPORT_ROUTES:
         store.write_runs(f"reports/{route}", stored_report(rows, route), fresh=True)
