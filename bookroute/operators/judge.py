@@ -1,6 +1,6 @@
 """Judging rows against the status and deny lists and the ledger.
 
-The reference behaviour is sequential: extracts are processed one after
+The required behaviour is sequential: extracts are processed one after
 another, each against the ledger the earlier ones left. A key enters a
 period's ledger only when a row holding it survives, so the sequential loop
 has a closed form: a keyed row that passes the status and deny filters
