@@ -28,7 +28,7 @@ from bookroute.sinks.store import Store
 log = logging.getLogger(__name__)
 
 # The writes of a daily run, in order.
-RUN_STEPS = ("archive", "reports", "counts", "outbox", "snapshot", "audit", "ledger")
+RUN_STEPS = ("archive", "reports", "counts", "outbox", "snapshot", "state", "audit", "ledger")
 
 
 class RunStopped(RuntimeError):
@@ -58,6 +58,17 @@ def run_periods(ctx: Context, run_id: int) -> list:
     return [r.period for r in ctx.files.where(F.col("run_id") == run_id).select("period").distinct().collect()]
 
 
+def merge_run_state(ctx: Context, store: Store, counted: DataFrame, run_id: int) -> None:
+    """Merge the run's cleaned rows into the booking state table (one row per
+    booking, from its latest appearance). Merging is a max by order, so a
+    retried run leaves the same table. The table is rewritten whole."""
+    from bookroute.operators.history import booking_state, merge_state
+
+    rows = ctx.conformed(files=counted)
+    merged = merge_state(store.read("booking_state"), rows) if store.exists("booking_state") else booking_state(rows)
+    store.stage(merged, f"state-{run_id}").write.mode("overwrite").parquet(store.path("booking_state"))
+
+
 def warn_headers(ctx: Context, run_id: int) -> None:
     """Log the run's extracts whose header lacks standard columns (they are
     read as blank) or repeats a standard name (the first one is read)."""
@@ -150,6 +161,9 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
         publish_snapshot(ctx, store, run_date[0])
     step_done("snapshot")
 
+    merge_run_state(ctx, store, counted, run_id)
+    step_done("state")
+
     keys = audit.new_keys(routed).select("period", "BookingNo", "extract_id")
     held = ledger_size_before(store, run_id)
     n_new = keys.count()

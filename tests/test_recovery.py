@@ -22,6 +22,7 @@ def golden(spark, tmp_path_factory):
 def snapshot(store):
     out = {t: sorted(map(tuple, store.read(t).collect())) for t in TABLES}
     out["ledger"] = sorted(map(tuple, store.ledger().collect()))
+    out["booking_state"] = sorted(map(repr, store.read("booking_state").collect()))
     return out
 
 
