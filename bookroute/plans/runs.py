@@ -60,13 +60,36 @@ def run_periods(ctx: Context, run_id: int) -> list:
 
 def merge_run_state(ctx: Context, store: Store, counted: DataFrame, run_id: int) -> None:
     """Merge the run's cleaned rows into the booking state table (one row per
-    booking, from its latest appearance). Merging is a max by order, so a
-    retried run leaves the same table. The table is rewritten whole."""
+    booking, from its latest appearance), stored by month of that appearance.
+
+    Only the months the run touches are rewritten: the months of its own
+    extracts and those where its keys stood before (found by a key-only
+    semi-join). Merging is a max by order, so a retried run leaves the same
+    table."""
     from bookroute.operators.history import booking_state, merge_state
 
     rows = ctx.conformed(files=counted)
-    merged = merge_state(store.read("booking_state"), rows) if store.exists("booking_state") else booking_state(rows)
-    store.stage(merged, f"state-{run_id}").write.mode("overwrite").parquet(store.path("booking_state"))
+    incoming = booking_state(rows)
+    if not store.exists("booking_state"):
+        months = incoming.select(F.col("s.period").alias("period")).distinct()
+        merged, old_months = incoming, []
+    else:
+        state = store.read("booking_state")
+        moved = state.join(incoming.select("BookingNo"), "BookingNo", "left_semi").select("period")
+        months = incoming.select(F.col("s.period").alias("period")).unionByName(moved).distinct()
+        old_months = [r.period for r in months.collect()]
+        merged = merge_state(state.where(F.col("period").isin(old_months)).drop("period"), rows)
+    staged = store.stage(merged.withColumn("period", F.col("s.period")), f"state-{run_id}")
+    (
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period").parquet(store.path("booking_state"))
+    )
+    kept_months = {r.period for r in staged.select("period").distinct().collect()}
+    for m in sorted(set(old_months) - kept_months):
+        # A month whose bookings all moved to another month is emptied.
+        staged.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(
+            store.path("booking_state", f"period={m.isoformat()}")
+        )
 
 
 def warn_headers(ctx: Context, run_id: int) -> None:

@@ -50,3 +50,16 @@ def test_retry_after_stop(spark, golden, clean_run, tmp_path, step):
     want_rows, want_tables = clean_run
     assert rows == want_rows
     assert snapshot(store) == want_tables
+
+
+def test_state_after_two_runs_equals_one_pass(spark, golden, tmp_path):
+    from bookroute.operators.history import booking_state, state_rows
+
+    ctx = Context(spark, golden)
+    store = Store(spark, str(tmp_path))
+    seed_ledger(ctx, store, before_run=20250514)
+    for run in (20250514, RUN):
+        daily_run(ctx, store, run)
+    stored = sorted(map(tuple, state_rows(store.read("booking_state").drop("period")).collect()))
+    once = sorted(map(tuple, state_rows(booking_state(ctx.conformed())).collect()))
+    assert stored == once
