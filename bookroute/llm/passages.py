@@ -6,6 +6,9 @@ multiply the data by the window's length. Instead each window is sent to the
 bucket of its minimiser, the smallest hash among the short grams inside it.
 Neighbouring windows mostly share their minimiser and travel as one fragment.
 
+Most text is unique. So minimisers travel first, in a few bytes each, and only
+fragments whose minimiser also occurs in another document follow as text.
+
 Equal fragments are one entry from the start: once per block of documents before
 the shuffle, and once per bucket after it. So a passage with very many copies
 costs its bucket time in proportion to the blocks, and memory only once.
@@ -14,22 +17,38 @@ costs its bucket time in proportion to the blocks, and memory only once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookroute.llm.tables import map_rows
+from bookroute.llm.tables import map_rows, stage
 
-# Text that a task gathers before it sends fragments, and text per bucket.
-BLOCK_BYTES = 12 << 20
-BUCKET_BYTES = 1 << 20
+# Text of a block of documents, which is stored and moved as one row.
+BLOCK_BYTES = 4 << 20
+# Text per bucket of minimisers and per bucket of fragments.
+KEY_BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 4 << 20
 
-# A fragment with the places where its smallest document holds it.
+# A fragment's key and smallest document, then the rows and starts where that holds it.
 Held = dict[bytes, list[int]]
-# (window starts, last window starts, minimisers) of the fragments in some documents.
-Fragments = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Fragments(NamedTuple):
+    """Fragments of some texts: text number, start in it (in units), minimiser, and
+    place in ``buffer``."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    keys: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    buffer: bytes
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,9 +61,10 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def split_fragments(grams: np.ndarray, ends: np.ndarray, window: int, gram: int) -> Fragments:
+def split_fragments(grams: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut the windows of concatenated documents into runs with one minimiser.
 
+    Returns the runs' first windows, last windows and minimisers.
     ``grams[i]`` is the hash of the ``gram`` units from unit i on, and ``ends``
     are the documents' ends. Windows do not cross documents."""
     if not len(grams):
@@ -64,94 +84,155 @@ def split_fragments(grams: np.ndarray, ends: np.ndarray, window: int, gram: int)
     return first, last, least[first]
 
 
+def _compress(*parts: np.ndarray | bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(b"".join(p if isinstance(p, bytes) else p.tobytes() for p in parts))
+
+
+def _decompress(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
 def _pack(fragments: dict[bytes, list[int]]) -> bytes:
-    """Fragments and, for each, a key and its (document, start) pairs, compressed."""
+    """Fragments and, for each, a key and its (row, start) pairs, compressed."""
     places = list(fragments.values())
     counts = np.array([len(p) // 2 for p in places], "<u4")
-    flat = np.array([x for p in places for x in p[1:]], np.int64).reshape(-1, 2)
-    parts = [np.array([len(counts), len(flat)], "<u4"), np.array([len(f) for f in fragments], "<u4"), counts,
-             np.array([p[0] for p in places], "<u4"), np.diff(flat[:, 0], prepend=0), flat[:, 1].astype("<u4")]
-    return zstandard.ZstdCompressor(level=3).compress(b"".join([*(p.tobytes() for p in parts), *fragments]))
+    flat = np.array([x for p in places for x in p[1:]], "<u4").reshape(-1, 2)
+    return _compress(np.array([len(counts), len(flat)], "<u4"), np.array([len(f) for f in fragments], "<u4"), counts,
+                     np.array([p[0] for p in places], "<u4"), flat[:, 0].copy(), flat[:, 1].copy(), b"".join(fragments))
 
 
 def _unpack(packed: bytes) -> Iterator[tuple[bytes, int, list[tuple[int, int]]]]:
-    raw = zstandard.ZstdDecompressor().decompress(packed)
+    raw = _decompress(packed)
     n, total = np.frombuffer(raw, "<u4", 2).tolist()
-    at = 8
-    columns = []
-    for dtype, size in (("<u4", n), ("<u4", n), ("<u4", n), ("<i8", total), ("<u4", total)):
-        columns.append(np.frombuffer(raw, dtype, size, at))
-        at += columns[-1].nbytes
-    lengths, counts, keys, documents, starts = columns
-    places = list(zip(np.cumsum(documents).tolist(), starts.tolist(), strict=True))
-    seen = 0
-    for length, count, key in zip(lengths.tolist(), counts.tolist(), keys.tolist(), strict=True):
+    numbers = np.frombuffer(raw, "<u4", 3 * n + 2 * total, 8).tolist()
+    lengths, counts, keys = (numbers[i * n:(i + 1) * n] for i in range(3))
+    places = list(zip(numbers[3 * n:3 * n + total], numbers[3 * n + total:], strict=True))
+    at, seen = 8 + 4 * len(numbers), 0
+    for length, count, key in zip(lengths, counts, keys, strict=True):
         yield raw[at:at + length], key, places[seen:seen + count]
         at, seen = at + length, seen + count
 
 
-def repeated_ranges(docs: DataFrame, cut: Callable[[list[bytes]], Iterator[tuple[int, int, int, bytes]]],
-                    units: Callable[[bytes], int],
-                    compare: Callable[[list[tuple[bytes, int]]], Iterator[tuple[int, int, int]]]) -> DataFrame:
-    """Parts of documents whose windows also start in a document with a smaller id.
+def _blocks(docs: DataFrame, keep: list) -> DataFrame:
+    """Documents in blocks: their other columns as a list, their texts compressed."""
+    def rows(source: Iterator[dict]) -> Iterable[tuple]:
+        context = TaskContext.get()
+        number = (context.partitionId() if context else 0) << 32
+        others, texts, size = [], [], 0
+        for r in source:
+            others.append({f.name: r[f.name] for f in keep})
+            texts.append(r["text"] or b"")
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or len(texts) >= 50_000:
+                yield number, size, others, [len(t) for t in texts], _compress(*texts)
+                number, others, texts, size = number + 1, [], [], 0
+        if texts:
+            yield number, size, others, [len(t) for t in texts], _compress(*texts)
+
+    columns = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in keep)
+    source = docs.select(*[f"`{f.name}`" for f in keep], F.col("text").cast("binary").alias("text"))
+    return map_rows(source, rows, f"block bigint, size bigint, others array<struct<{columns}>>, sizes array<int>, texts binary")
+
+
+def _texts(row: dict) -> list[bytes]:
+    raw, ends = _decompress(row["texts"]), np.cumsum(row["sizes"]).tolist()
+    return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def without_repeats(docs: DataFrame, cut: Callable[[list[bytes]], Fragments], units: Callable[[bytes], int],
+                    compare: Callable[[list[tuple[bytes, int]]], Iterator[tuple[int, int, int]]],
+                    finish: Callable[[bytes, list[tuple[int, int]]], tuple], added: str) -> DataFrame:
+    """Treat parts of texts whose windows also start in a document with a smaller id.
 
-    - ``cut(texts)`` yields (text number, start, minimiser, fragment);
-    - ``units(fragment)`` is a fragment's length in the units of ``start``;
+    - ``cut`` splits texts into fragments;
+    - ``units(fragment)`` is a fragment's length in the units of starts and ends;
     - ``compare([(fragment, doc_id), ...])`` yields (fragment number, start, end)
-      of the parts that fragments with smaller ids also hold.
+      of the parts that fragments with smaller ids also hold;
+    - ``finish(text, ranges)`` gives the values of the columns ``added`` from a
+      text and its repeated ranges, sorted and merged.
 
-    Returns ``doc_id``, ``starts`` and ``ends``: per document with such parts, the
-    ranges in units, neither sorted nor merged. Rows without a ``doc_id`` take no
-    part."""
-    docs = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
+    Returns the columns of ``docs`` but ``text``, and those of ``added``. Rows
+    without a ``doc_id`` have no repeated ranges and repeat nothing."""
+    new = [c.split()[0] for c in added.split(", ")]
+    keep = [f for f in docs.schema.fields if f.name != "text" and f.name not in new]
+    blocks = stage(_blocks(docs, keep), "blocks")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    key_buckets, buckets = 1 + size // KEY_BUCKET_BYTES, 1 + size // BUCKET_BYTES
+
+    def fragments_of(row: dict) -> tuple[list[int | None], Fragments]:
+        ids = [r["doc_id"] for r in row["others"]]
+        return ids, cut([b"" if i is None else t for i, t in zip(ids, _texts(row), strict=True)])
+
+    def send_keys(source: Iterator[dict]) -> Iterable[tuple]:
+        for r in source:
+            ids, found = fragments_of(r)
+            # A key in two documents of the block is sent twice, any other once.
+            documents = np.unique(np.array([i or 0 for i in ids]), return_inverse=True)[1]
+            order = np.lexsort((documents[found.texts], found.keys))
+            keys, owners = found.keys[order], documents[found.texts][order]
+            same, change = np.zeros((2, len(keys)), bool)
+            same[1:], change[1:] = keys[1:] == keys[:-1], owners[1:] != owners[:-1]
+            keys = np.concatenate((keys[~same], np.unique(keys[same & change])))
+            for bucket, local in _split(keys, key_buckets):
+                yield bucket, r["block"], _compress(np.diff(np.sort(local), prepend=np.uint32(0)))
+
+    def meet_keys(source: Iterator[dict]) -> Iterable[tuple]:
+        for bucket, rows in _runs(source, "bucket"):
+            parts = [(r["block"], np.cumsum(np.frombuffer(_decompress(r["keys"]), "<u4"), dtype="<u4")) for r in rows]
+            values = np.sort(np.concatenate([k for _, k in parts]))
+            common = values[1:][values[1:] == values[:-1]]
+            for block, keys in parts if len(common) else ():
+                near = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+                if len(shared := np.unique(keys[common[near] == keys])):
+                    yield block, bucket, _compress(np.diff(shared, prepend=np.uint32(0)))
 
     def send(source: Iterator[dict]) -> Iterable[tuple]:
-        ids, texts, waiting = [], [], 0
         for r in source:
-            ids.append(r["doc_id"])
-            texts.append(r["text"])
-            waiting += len(r["text"])
-            if waiting >= BLOCK_BYTES:
-                yield from block(ids, texts)
-                ids, texts, waiting = [], [], 0
-        yield from block(ids, texts)
-
-    def block(ids: list[int], texts: list[bytes]) -> Iterator[tuple]:
-        found: dict[int, dict[bytes, list[int]]] = {}
-        for text, start, key, fragment in cut(texts):
-            bucket = found.setdefault(key % buckets, {})
-            places = bucket.get(fragment)
-            if places is None:
-                # Enough of the minimiser to tell apart those of one bucket.
-                bucket[fragment] = [key // buckets & 0xFFFFFF, ids[text], start]
-            else:
-                places += (ids[text], start)
-        while found:
-            bucket, fragments = found.popitem()
-            yield bucket, _pack(fragments)
+            if not r["shared"]:
+                continue
+            ids, found = fragments_of(r)
+            wanted = np.zeros(len(found.keys), bool)
+            place, local = found.keys % np.uint64(key_buckets), _local(found.keys, key_buckets)
+            for entry in r["shared"]:
+                mine = np.flatnonzero(place == entry["bucket"])
+                wanted[mine] = np.isin(local[mine], np.cumsum(np.frombuffer(_decompress(entry["keys"]), "<u4"), dtype="<u4"))
+            found = Fragments(*(a[wanted] for a in found[:5]), found.buffer)
+            packets: dict[int, dict[bytes, list[int]]] = {}
+            for text, start, bucket, key, a, b in zip(
+                    found.texts.tolist(), found.starts.tolist(), (found.keys % np.uint64(buckets)).tolist(),
+                    _local(found.keys, buckets).tolist(), found.begins.tolist(), found.ends.tolist(), strict=True):
+                packet = packets.setdefault(bucket, {})
+                fragment = found.buffer[a:b]
+                places = packet.get(fragment)
+                if places is None:
+                    packet[fragment] = [key, text, start]
+                else:
+                    places += (text, start)
+            while packets:
+                bucket, packet = packets.popitem()
+                rows = sorted({t for places in packet.values() for t in places[1::2]})
+                yield bucket, r["block"], rows, [ids[t] for t in rows], _pack(packet)
 
     def receive(source: Iterator[dict]) -> Iterable[tuple]:
-        current, held = None, {}
-        for r in source:
-            if r["bucket"] != current:
-                yield from partial(held)
-                current, held = r["bucket"], {}
-            for fragment, key, places in _unpack(r["fragments"]):
-                own = held.get(fragment)
-                for doc_id, start in places:
-                    if own is None:
-                        own = held[fragment] = [key, doc_id, start]
-                    elif doc_id == own[1]:
-                        own.append(start)
-                    elif doc_id > own[1]:
-                        yield doc_id, start, start + units(fragment)
-                    else:  # a smaller document: the one held so far is a later copy
-                        for s in own[2:]:
-                            yield own[1], s, s + units(fragment)
-                        own[1:] = [doc_id, start]
-        yield from partial(held)
+        for _, rows in _runs(source, "bucket"):
+            held: Held = {}
+            for r in rows:
+                ids, block = dict(zip(r["rows"], r["ids"], strict=True)), r["block"]
+                for fragment, key, places in _unpack(r["fragments"]):
+                    own = held.get(fragment)
+                    for row, start in places:
+                        doc_id = ids[row]
+                        if own is None:
+                            own = held[fragment] = [key, doc_id, block, row, start]
+                        elif doc_id == own[1]:
+                            own += (block, row, start)
+                        elif doc_id > own[1]:
+                            yield block, row, start, start + units(fragment)
+                        else:  # a smaller document: the one held so far is a later copy
+                            for i in range(2, len(own), 3):
+                                yield own[i], own[i + 1], own[i + 2], own[i + 2] + units(fragment)
+                            own[1:] = [doc_id, block, row, start]
+            yield from partial(held)
 
     def partial(held: Held) -> Iterator[tuple]:
         """Different fragments that share some windows; they have one minimiser."""
@@ -161,19 +242,51 @@ def repeated_ranges(docs: DataFrame, cut: Callable[[list[bytes]], Iterator[tuple
         rivals = [(fragment, own) for fragment, own in held.items() if seen[own[0]] > 1]
         for number, start, end in compare([(fragment, own[1]) for fragment, own in rivals]) if rivals else ():
             own = rivals[number][1]
-            for s in own[2:]:
-                yield own[1], s + start, s + end
+            for i in range(2, len(own), 3):
+                yield own[i], own[i + 1], own[i + 2] + start, own[i + 2] + end
+
+    def write(source: Iterator[dict]) -> Iterable[tuple]:
+        for r in source:
+            ranges: dict[int, list[tuple[int, int]]] = {}
+            for row, start, end in zip(r["rows"] or (), r["starts"] or (), r["ends"] or (), strict=True):
+                ranges.setdefault(row, []).append((start, end))
+            for i, (other, text) in enumerate(zip(r["others"], _texts(r), strict=True)):
+                yield (*(other[f.name] for f in keep), *finish(text, merged(ranges.get(i, []))))
+
+    keys = map_rows(blocks, send_keys, "bucket int, block bigint, keys binary")
+    shared = map_rows(keys.repartition("bucket").sortWithinPartitions("bucket"), meet_keys, "block bigint, bucket int, keys binary")
+    wanted = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "keys")).alias("shared"))
+    # Both joins keep all blocks, so that Spark shuffles the blocks once for the two.
+    sent = map_rows(blocks.join(wanted, "block", "left"), send,
+                    "bucket int, block bigint, rows array<int>, ids array<bigint>, fragments binary")
+    ranges = map_rows(sent.repartition("bucket").sortWithinPartitions("bucket"), receive, "block bigint, row int, start int, end int")
+    by_block = ranges.groupBy("block").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("row", "start", "end")])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep)
+    return map_rows(blocks.join(by_block, "block", "left"), write, ", ".join(filter(None, [columns, added])))
+
+
+def _local(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells the keys of one bucket apart, in 32 bits; a rare clash only sends
+    or compares some text in vain."""
+    return (keys // np.uint64(buckets)).astype("<u4")
+
+
+def _split(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    place = keys % np.uint64(buckets)
+    order = np.argsort(place, kind="stable")
+    numbers, first = np.unique(place[order], return_index=True)
+    yield from zip(numbers.tolist(), np.split(_local(keys, buckets)[order], first[1:])) if len(keys) else ()
+
 
-    sent = map_rows(docs, send, "bucket int, fragments binary")
-    met = sent.repartition("bucket").sortWithinPartitions("bucket")
-    ranges = map_rows(met, receive, "doc_id bigint, start int, end int")
-    return ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+def _runs(source: Iterator[dict], column: str) -> Iterator[tuple[int, Iterator[dict]]]:
+    """Consecutive rows with one value, without holding them."""
+    return groupby(source, key=itemgetter(column))
 
 
-def merged(starts: list[int] | None, ends: list[int] | None) -> list[tuple[int, int]]:
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Ranges sorted, those that touch or overlap as one."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted(zip(starts or (), ends or (), strict=True)):
+    for start, end in sorted(ranges):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:

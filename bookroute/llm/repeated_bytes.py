@@ -9,16 +9,15 @@ window, the text is a later copy. The first document keeps its text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bookroute.llm.passages import merged, repeated_ranges, split_fragments
-from bookroute.llm.tables import map_rows
+from bookroute.llm.passages import Fragments, split_fragments, without_repeats
 
-GRAM_BYTES = 12
+# Long enough that unrelated texts rarely share a gram; a multiple of eight.
+GRAM_BYTES = 24
 # Documents are hashed in groups of this size, which fit the processor's caches.
 GROUP_BYTES = 1 << 18
 
@@ -28,25 +27,25 @@ def _words_at(text: bytes, count: int, offset: int, order: str) -> np.ndarray:
     return np.ndarray(count, order + "u8", text, offset, (1,))
 
 
-def _cut(texts: list[bytes], window: int) -> Iterator[tuple[int, int, int, bytes]]:
-    begin = 0
-    while begin < len(texts):
-        stop, size = begin, 0
-        while stop < len(texts) and (size < GROUP_BYTES or stop == begin):
-            size += len(texts[stop])
-            stop += 1
-        joined = b"".join(texts[begin:stop]) + bytes(16)
-        ends = np.cumsum([len(t) for t in texts[begin:stop]])
-        grams = _words_at(joined, size, 0, "<") * np.uint64(0x9E3779B97F4A7C15)
-        grams ^= _words_at(joined, size, GRAM_BYTES - 8, "<") * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7)
-        grams *= np.uint64(0xBF58476D1CE4E5B9)
+def _cut(texts: list[bytes], window: int) -> Fragments:
+    joined = b"".join(texts) + bytes(GRAM_BYTES)
+    ends = np.cumsum([len(t) for t in texts])
+    parts, text, begin = [], 0, 0
+    while text < len(texts):
+        stop = min(max(int(np.searchsorted(ends, begin + GROUP_BYTES)), text) + 1, len(texts))
+        size = int(ends[stop - 1]) - begin
+        grams = np.zeros(size, np.uint64)
+        for offset in range(begin, begin + GRAM_BYTES, 8):
+            grams ^= _words_at(joined, size, offset, "<")
+            grams *= np.uint64(0x9E3779B97F4A7C15)
+            grams ^= grams >> np.uint64(29)
         grams >>= np.uint64(8)
-        first, last, keys = split_fragments(grams, ends, window, GRAM_BYTES)
-        texts_of = np.searchsorted(ends, first, "right")
-        offsets = first - np.concatenate(([0], ends))[texts_of]
-        yield from ((begin + t, o, k, joined[a:b]) for t, o, k, a, b in zip(
-            texts_of.tolist(), offsets.tolist(), keys.tolist(), first.tolist(), (last + window).tolist(), strict=True))
-        begin = stop
+        first, last, keys = split_fragments(grams, ends[text:stop] - begin, window, GRAM_BYTES)
+        parts.append((first + begin, last + begin, keys))
+        text, begin = stop, begin + size
+    first, last, keys = (np.concatenate(p) for p in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 3
+    numbers = np.searchsorted(ends, first, "right")
+    return Fragments(numbers, first - np.concatenate(([0], ends)).astype(np.int64)[numbers], keys.astype(np.uint64), first, last + window, joined)
 
 
 def nearest_smaller(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -101,25 +100,15 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = 50) -> DataFrame:
     (before), ``n_removed`` and ``spans`` (removed ranges, merged).
 
     A null text is empty. Rows without ``doc_id`` stay whole. Rows with one
-    ``doc_id`` count as one document: a range found in one is removed from all."""
+    ``doc_id`` are one document, and none repeats another of them."""
     if window_bytes < GRAM_BYTES:
         raise ValueError(f"window_bytes must be at least {GRAM_BYTES}")
-    added = ("text", "kept", "n_bytes", "n_removed", "spans", "starts", "ends")
-    keep = [f for f in docs.schema.fields if f.name not in added]
-    ranges = repeated_ranges(docs, lambda texts: _cut(texts, window_bytes), len,
-                             lambda fragments: earlier_copies(fragments, window_bytes))
-
-    def rows(source: Iterator[dict]) -> Iterable[tuple]:
-        for r in source:
-            text, kept, at = r["text"] or b"", [], 0
-            spans = [(s, min(e, len(text))) for s, e in merged(r["starts"], r["ends"]) if s < len(text)]
-            for start, end in spans:
-                kept.append(text[at:start])
-                at = end
-            kept.append(text[at:])
-            left = b"".join(kept)
-            yield (*(r[f.name] for f in keep), left, len(text), len(text) - len(left), spans)
-
-    joined = docs.select(*[f"`{f.name}`" for f in keep], F.col("text").cast("binary").alias("text")).join(ranges, "doc_id", "left")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep)
-    return map_rows(joined, rows, f"{columns}, kept binary, n_bytes bigint, n_removed bigint, spans array<array<int>>")
+
+    def finish(text: bytes, ranges: list[tuple[int, int]]) -> tuple:
+        edges = [0, *(e for r in ranges for e in r), len(text)]
+        left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        return left, len(text), len(text) - len(left), ranges
+
+    return without_repeats(
+        docs, lambda texts: _cut(texts, window_bytes), len, lambda fragments: earlier_copies(fragments, window_bytes),
+        finish, "kept binary, n_bytes bigint, n_removed bigint, spans array<array<int>>")

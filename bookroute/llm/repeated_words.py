@@ -6,24 +6,21 @@ to its bucket as one packed string, where sorting brings equal windows together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from bookroute.llm.passages import merged, repeated_ranges, split_fragments
-from bookroute.llm.tables import map_rows
+from bookroute.llm.passages import Fragments, split_fragments, without_repeats
 
-GRAM_WORDS = 3
+# Enough that unrelated texts rarely share a gram.
+GRAM_WORDS = 5
 
 
-def _cut(texts: list[bytes], window: int) -> Iterator[tuple[int, int, int, bytes]]:
+def _cut(texts: list[bytes], window: int) -> Fragments:
     split = [t.split() for t in texts]
     words = [w for s in split for w in s]
-    if not words:
-        return
     ends = np.cumsum([len(s) for s in split])
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
     grams = hashes.copy()
@@ -31,12 +28,10 @@ def _cut(texts: list[bytes], window: int) -> Iterator[tuple[int, int, int, bytes
         grams[:-i] = grams[:-i] * np.uint64(0x9E3779B97F4A7C15) + hashes[i:]
     grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(8)
     first, last, keys = split_fragments(grams, ends, window, GRAM_WORDS)
-    line = b" ".join(words)
-    places = np.array(list(accumulate((len(w) + 1 for w in words), initial=0)))
-    texts_of = np.searchsorted(ends, first, "right")
-    offsets = first - np.concatenate(([0], ends))[texts_of]
-    yield from ((t, o, k, line[a:b]) for t, o, k, a, b in zip(
-        texts_of.tolist(), offsets.tolist(), keys.tolist(), places[first].tolist(), (places[last + window] - 1).tolist(), strict=True))
+    places = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
+    numbers = np.searchsorted(ends, first, "right")
+    return Fragments(numbers, first - np.concatenate(([0], ends))[numbers], keys,
+                     places[first], places[last + window] - 1, b" ".join(words))
 
 
 def _shared_windows(fragments: list[tuple[bytes, int]], window: int) -> Iterator[tuple[int, int, int]]:
@@ -63,23 +58,17 @@ def remove_repeated_words(docs: DataFrame, window_words: int = 13) -> DataFrame:
     all of it. Returns all columns of ``docs`` with ``text`` as the words left,
     joined by one space, and adds ``n_words`` (before) and ``n_removed``.
 
-    A null text has no words and becomes empty. Rows without ``doc_id`` stay
-    whole. Rows with one ``doc_id`` count as one document: a range found in one
-    of them is removed from all."""
-    keep = [f for f in docs.schema.fields if f.name not in ("text", "n_words", "n_removed", "starts", "ends")]
-    ranges = repeated_ranges(docs, lambda texts: _cut(texts, window_words), lambda f: f.count(b" ") + 1,
-                             lambda fragments: _shared_windows(fragments, window_words))
-
-    def rows(source: Iterator[dict]) -> Iterable[tuple]:
-        for r in source:
-            words = (r["text"] or "").encode().split()
-            kept, at = [], 0
-            for start, end in merged(r["starts"], r["ends"]):
-                kept += words[at:start]
-                at = end
-            kept += words[at:]
-            yield (*(r[f.name] for f in keep), b" ".join(kept).decode(), len(words), len(words) - len(kept))
-
-    joined = docs.select(*[f"`{f.name}`" for f in keep], "text").join(ranges, "doc_id", "left")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep)
-    return map_rows(joined, rows, f"{columns}, text string, n_words bigint, n_removed bigint")
+    A null text has no words and becomes empty. Rows without ``doc_id`` stay whole.
+    Rows with one ``doc_id`` are one document, and none repeats another of them."""
+    def finish(text: bytes, ranges: list[tuple[int, int]]) -> tuple:
+        words = text.split()
+        kept, at = [], 0
+        for start, end in ranges:
+            kept += words[at:start]
+            at = end
+        kept += words[at:]
+        return b" ".join(kept).decode(), len(words), len(words) - len(kept)
+
+    return without_repeats(
+        docs, lambda texts: _cut(texts, window_words), lambda f: f.count(b" ") + 1,
+        lambda fragments: _shared_windows(fragments, window_words), finish, "text string, n_words bigint, n_removed bigint")

@@ -12,7 +12,7 @@ from bookroute.session import job_dir
 
 # Bytes of text that one Arrow batch hands to a Python worker. Documents differ
 # in length by orders of magnitude, so a row count alone does not bound memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -40,6 +40,7 @@ def test_words_match_a_search_of_all_windows(docs_of, monkeypatch, small):
     if small:  # many blocks and buckets
         monkeypatch.setattr(passages, "BLOCK_BYTES", 500)
         monkeypatch.setattr(passages, "BUCKET_BYTES", 700)
+        monkeypatch.setattr(passages, "KEY_BUCKET_BYTES", 900)
     texts, ids = corpus(1)
     items = {i: (t or "").encode().split() for i, t in zip(ids, texts)}
     gone = brute(items, 13)
@@ -55,6 +56,7 @@ def test_bytes_match_a_search_of_all_strings(docs_of, monkeypatch, small):
     if small:
         monkeypatch.setattr(passages, "BLOCK_BYTES", 500)
         monkeypatch.setattr(passages, "BUCKET_BYTES", 700)
+        monkeypatch.setattr(passages, "KEY_BUCKET_BYTES", 900)
     texts, ids = corpus(2)
     items = {i: (t or "").encode() for i, t in zip(ids, texts)}
     gone = brute(items, 50)
@@ -66,6 +68,13 @@ def test_bytes_match_a_search_of_all_strings(docs_of, monkeypatch, small):
         assert {k for s, e in r.spans for k in range(s, e)} == gone[r.doc_id]
 
 
+def test_rows_without_or_with_one_id(docs_of):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = docs_of([text, text, text, text + " end"], [None, 4, 4, 9])
+    assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_words(docs).collect()) == [(0, 0), (4, 0), (4, 0), (9, 30)]
+    assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_bytes(docs).collect()) == [(0, 0), (4, 0), (4, 0), (9, len(text))]
+
+
 def test_helpers_match_plain_loops():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 9, 300)
