@@ -29,6 +29,10 @@ from bookroute.llm.tables import map_rows, stage
 MAX_QUEUES = 1000
 CREDIT_BITS = 16
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
+# How byte-level vocabularies write each byte: visible Latin-1 characters as they
+# are, all other bytes as the characters from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -37,7 +41,8 @@ class WordTokenizer:
     independently and ignores case, remembering the ids of words seen.
 
     Most words repeat, so most of a text is found by a dictionary lookup. Plain
-    words go to the tokenizer's model alone; all others through the tokenizer."""
+    words go to the tokenizer's byte-level model alone; all others through the
+    whole tokenizer."""
 
     def __init__(self, path: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
@@ -62,10 +67,17 @@ class WordTokenizer:
         return b"".join([known[w] for w in words])
 
     def _word(self, word: bytes) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
-        if core.isalpha():  # for bytes: ASCII letters only
-            ids = [t.id for t in self._model.tokenize(core.decode())]
-            return np.array(ids, "<u4").tobytes() + (self._direct(word[len(core):].decode()) if core != word else b"")
+        core, tail = word.rstrip(_PUNCTUATION), b""
+        if core != word:
+            tail = word[len(core):]
+            if tail not in self._known:
+                self._known[tail] = self._direct(tail.decode())
+            tail = self._known[tail]
+        letters = core.decode()
+        # Below U+0130 a letter is one code point and has one lower-case letter.
+        if letters.isalpha() and max(letters) < "\u0130":
+            signs = letters.lower().encode().decode("latin-1").translate(_BYTE_SIGNS)
+            return np.array([t.id for t in self._model.tokenize(signs)], "<u4").tobytes() + tail
         return self._direct(word.decode())
 
     def _direct(self, text: str) -> bytes:

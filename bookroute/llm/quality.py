@@ -10,7 +10,7 @@ nearest ones vote with their labels, weighted by their similarity.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
@@ -18,8 +18,9 @@ from operator import eq
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bookroute.llm.tables import labelled_texts, map_rows
+from bookroute.llm.tables import labelled_texts, map_rows, stage
 
 # Labelled documents that vote, chosen by a hash of their id. They are broadcast.
 MAX_LABELLED = 8192
@@ -27,6 +28,8 @@ MAX_TERMS = 2048
 DIMENSIONS = 64
 NEIGHBOURS = 25
 BLOCK = 256
+# The known terms of a text, as rows of the model, and their shares of all its terms.
+Known = tuple[Sequence[int], Sequence[float]]
 _SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -73,15 +76,18 @@ class QualityModel:
     labels: np.ndarray
     mean: float
 
-    def embed(self, counts: list[Counter]) -> np.ndarray:
+    def known(self, terms: Counter) -> Known:
+        return _known(terms, self.rows)
+
+    def embed(self, texts: list[Known]) -> np.ndarray:
         """Latent vectors of length one; zero where no term is known."""
-        return _unit(_weights(counts, self.rows, self.idf) @ self.axes)
+        return _unit(_weights(texts, self.idf) @ self.axes)
 
-    def scores(self, counts: list[Counter]) -> np.ndarray:
+    def scores(self, texts: list[Known]) -> np.ndarray:
         """Similarity-weighted mean label of the nearest labelled documents."""
         if not len(self.labels):
-            return np.full(len(counts), self.mean)
-        likeness = self.embed(counts) @ self.vectors.T
+            return np.full(len(texts), self.mean)
+        likeness = self.embed(texts) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
         # The fourth power lets a close match outweigh several loose ones.
@@ -94,47 +100,60 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-12)
 
 
-def _weights(counts: list[Counter], rows: dict[int, int], idf: np.ndarray) -> np.ndarray:
-    """Weighted term counts as a dense block. Shares of the text rather than
-    counts, so that a document and a longer one of its kind look alike."""
-    out = np.zeros((len(counts), len(idf)), np.float32)
-    for i, terms in enumerate(counts):
-        total = max(sum(terms.values()), 1)
-        for t, n in terms.items():
-            if (r := rows.get(t)) is not None:
-                out[i, r] = n / total
+def _known(terms: Counter, rows: dict[int, int]) -> Known:
+    total = max(sum(terms.values()), 1)
+    pairs = [(rows[t], n / total) for t, n in terms.items() if t in rows]
+    return [r for r, _ in pairs], [share for _, share in pairs]
+
+
+def _weights(texts: list[Known], idf: np.ndarray) -> np.ndarray:
+    """Weighted terms as a dense block. Shares of the text rather than counts, so
+    that a document and a longer one of its kind look alike."""
+    out = np.zeros((len(texts), len(idf)), np.float32)
+    for i, (rows, shares) in enumerate(texts):
+        out[i, rows] = shares
     return _unit(np.sqrt(out) * idf)
 
 
-def fit(counts: list[Counter], labels: np.ndarray) -> QualityModel:
-    """Latent axes and labelled vectors from some documents' terms."""
+def fit(terms: list[tuple[int, int]], texts: list[Known], labels: np.ndarray) -> QualityModel:
+    """Latent axes and labelled vectors. ``terms`` has each known term and the
+    number of texts that hold it."""
     mean = float(labels.mean()) if len(labels) else 1.0
-    spread = Counter(t for c in counts for t in c)
-    kept = [t for t, n in sorted(spread.items(), key=lambda x: (-x[1], x[0]))[:MAX_TERMS] if n > 1]
-    if not kept:
+    if not terms:
         return QualityModel({}, np.zeros(0, np.float32), np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), mean)
-    rows = {t: i for i, t in enumerate(kept)}
-    idf = np.log1p(len(counts) / np.array([spread[t] for t in kept])).astype(np.float32)
-    blocks = [counts[i:i + BLOCK] for i in range(0, len(counts), BLOCK)]
-    products = sum((w.T @ w for w in (_weights(b, rows, idf) for b in blocks)), np.zeros((len(kept), len(kept)), np.float32))
+    idf = np.log1p(len(texts) / np.array([n for _, n in terms])).astype(np.float32)
+    blocks = [texts[i:i + BLOCK] for i in range(0, len(texts), BLOCK)]
+    products = sum((w.T @ w for w in (_weights(b, idf) for b in blocks)), np.zeros((len(terms), len(terms)), np.float32))
     axes = np.linalg.eigh(products)[1][:, -DIMENSIONS:].astype(np.float32)
-    vectors = np.concatenate([_unit(_weights(b, rows, idf) @ axes) for b in blocks])
-    return QualityModel(rows, idf, axes, vectors, labels, mean)
+    vectors = np.concatenate([_unit(_weights(b, idf) @ axes) for b in blocks])
+    return QualityModel({t: i for i, (t, _) in enumerate(terms)}, idf, axes, vectors, labels, mean)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit the model to documents with a ``quality`` label of 0 or 1, at most
-    ``MAX_LABELLED`` of them. Without labels every text later scores 1."""
-    def rows(source: Iterator[dict]) -> Iterable[tuple]:
+    ``MAX_LABELLED`` of them. Without labels every text later scores 1.
+
+    Terms are counted by Spark; the most widespread ``MAX_TERMS`` reach the driver."""
+    def counted(source: Iterator[dict]) -> Iterable[tuple]:
         count = counter()
         for r in source:
             terms = count(r["text"])
             yield r["doc_id"], list(terms.keys()), list(terms.values()), r["label"]
 
-    sample = map_rows(labelled_texts(docs, labels, "quality", MAX_LABELLED), rows,
-                      "doc_id bigint, terms array<bigint>, counts array<int>, label int").collect()
-    sample.sort(key=lambda r: (r.doc_id, r.terms))
-    return fit([Counter(dict(zip(r.terms, r.counts, strict=True))) for r in sample], np.array([r.label for r in sample], float))
+    sample = stage(map_rows(labelled_texts(docs, labels, "quality", MAX_LABELLED), counted,
+                            "doc_id bigint, terms array<bigint>, counts array<int>, label int"), "quality")
+    spread = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
+    terms = [(r["term"], r["count"]) for r in spread.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()]
+
+    def known(source: Iterator[dict]) -> Iterable[tuple]:
+        rows = {t: i for i, (t, _) in enumerate(terms)}
+        for r in source:
+            yield r["doc_id"], *_known(Counter(dict(zip(r["terms"], r["counts"], strict=True))), rows), r["label"]
+
+    found = map_rows(sample, known, "doc_id bigint, rows array<int>, shares array<float>, label int").collect()
+    found.sort(key=lambda r: (r.doc_id, r.rows))
+    texts = [(np.array(r.rows, np.int64), np.array(r.shares, np.float32)) for r in found]
+    return fit(terms, texts, np.array([r.label for r in found], float))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -146,9 +165,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(source: Iterator[dict]) -> Iterable[tuple]:
-        count = counter()
-        while block := [(tuple(r[f.name] for f in keep), count(r["text"])) for r in islice(source, BLOCK)]:
-            scores = shared.value.scores([terms for _, terms in block])
+        count, model = counter(), shared.value
+        while block := [(tuple(r[f.name] for f in keep), model.known(count(r["text"]))) for r in islice(source, BLOCK)]:
+            scores = model.scores([terms for _, terms in block])
             yield from ((*row, float(s)) for (row, _), s in zip(block, scores, strict=True))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep)

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bookroute.llm.tables import labelled_texts, map_rows
+from bookroute.llm.tables import labelled_texts, map_rows, stage
 
 # Labelled texts that training reads at most, chosen by a hash of their id.
 MAX_LABELLED = 20_000
@@ -71,24 +72,27 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _select_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The terms in at least three texts whose presence depends most on the label."""
-    terms, place, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    positive = np.bincount(place, np.repeat(labels, [len(t) for t in texts]), len(terms))
-    share = labels.mean()
-    chi = (positive - counts * share) ** 2 / (counts * share * (1 - share) + 1e-9)
-    chi[counts < 3] = 0
-    best = np.argsort(-chi, kind="stable")[:MAX_TERMS]
-    return terms[best[chi[best] > 20]]  # chance alone rarely gets a term this far
+def _select_terms(sample: DataFrame) -> list[int]:
+    """The terms in at least three texts whose presence depends most on the label.
+
+    Counted by Spark; at most ``MAX_TERMS`` terms reach the driver."""
+    n, share = sample.agg(F.count("*"), F.avg("label")).first()
+    if not n or share in (0, 1):
+        return []
+    counts = sample.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(
+        F.count("*").alias("n"), F.sum("label").alias("positive")).where("n >= 3")
+    chi = F.pow(F.col("positive") - F.col("n") * share, F.lit(2)) / (F.col("n") * (share * (1 - share)))
+    # Chance alone rarely gets a term as far as 20.
+    best = counts.withColumn("chi", chi).where("chi > 20").orderBy(F.desc("chi"), "term").limit(MAX_TERMS)
+    return sorted(r["term"] for r in best.collect())
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.1, shrink: float = 1e-4) -> ToxicityModel:
-    """Fit the model to term sets by stochastic gradients with per-weight steps."""
-    if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
+def fit(terms: list[int], found: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.1, shrink: float = 1e-4) -> ToxicityModel:
+    """Fit the model by stochastic gradients with per-weight steps. ``found`` has for
+    each text the places in ``terms`` of those that it holds."""
+    if not terms:  # nothing tells the labels apart
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6))
         return ToxicityModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, FACTORS)))
-    terms = np.sort(_select_terms(texts, labels))
-    found = [np.searchsorted(terms, np.intersect1d(t, terms)) for t in texts]
     rng = np.random.default_rng(0)
     share = labels.mean()
     bias, bias_seen = float(np.log(share / (1 - share))), 1.0
@@ -109,7 +113,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: fl
                 step = error * (total - v[f]) + shrink * v[f]
                 v_seen[f] += step ** 2
                 v[f] -= rate * step / np.sqrt(v_seen[f])
-    return ToxicityModel({int(t): i for i, t in enumerate(terms)}, bias, w, v)
+    return ToxicityModel({t: i for i, t in enumerate(terms)}, bias, w, v)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -117,13 +121,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Reads at most ``MAX_LABELLED`` of them, whose terms are hashed on the executors.
     Without labels, or with one label only, every text later gets the labels' mean."""
-    def rows(source: Iterator[dict]) -> Iterable[tuple]:
+    def hashed(source: Iterator[dict]) -> Iterable[tuple]:
+        for r in source:
+            yield r["doc_id"], sorted(terms_of(r["text"])), r["label"]
+
+    sample = stage(map_rows(labelled_texts(docs, labels, "toxic", MAX_LABELLED), hashed,
+                            "doc_id bigint, terms array<bigint>, label int"), "toxicity")
+    terms = _select_terms(sample)
+
+    def known(source: Iterator[dict]) -> Iterable[tuple]:
+        places = {t: i for i, t in enumerate(terms)}
         for r in source:
-            yield r["doc_id"], np.fromiter(terms_of(r["text"]), "<i8").tobytes(), r["label"]
+            yield r["doc_id"], [places[t] for t in r["terms"] if t in places], r["label"]
 
-    sample = map_rows(labelled_texts(docs, labels, "toxic", MAX_LABELLED), rows, "doc_id bigint, terms binary, label int").collect()
-    sample.sort(key=lambda r: (r.doc_id, r.terms))
-    return train([np.sort(np.frombuffer(r.terms, "<i8")) for r in sample], np.array([r.label for r in sample], float))
+    rows = map_rows(sample, known, "doc_id bigint, terms array<int>, label int").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.terms))
+    return fit(terms, [np.array(r.terms, np.int64) for r in rows], np.array([r.label for r in rows], float))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

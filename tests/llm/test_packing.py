@@ -23,6 +23,7 @@ def test_word_lookup_gives_the_tokenizer_ids():
     fast = WordTokenizer(TOKENIZER, remembered=5)
     rng = random.Random(3)
     made = ["".join(rng.choice("ab'SsTt. ,<|é\n1") for _ in range(60)) for _ in range(300)]
+    made += ["".join(rng.choice("abÄßéÿªµİıçñ. ,A\u0301") for _ in range(60)) for _ in range(300)]
     for text in ODD_TEXTS + made:
         want = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == want, repr(text)
