@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -67,23 +68,32 @@ class WordTokenizer:
         return b"".join([known[w] for w in words])
 
     def _word(self, word: bytes) -> bytes:
-        core, tail = word.rstrip(_PUNCTUATION), b""
-        if core != word:
-            tail = word[len(core):]
-            if tail not in self._known:
-                self._known[tail] = self._direct(tail.decode())
-            tail = self._known[tail]
+        core = word.rstrip(_PUNCTUATION)
+        plain = core.isalpha()  # for bytes: ASCII letters only
         letters = core.decode()
         # Below U+0130 a letter is one code point and has one lower-case letter.
-        if letters.isalpha() and max(letters) < "\u0130":
-            signs = letters.lower().encode().decode("latin-1").translate(_BYTE_SIGNS)
-            return np.array([t.id for t in self._model.tokenize(signs)], "<u4").tobytes() + tail
+        if plain or letters.isalpha() and max(letters) < "\u0130":
+            if core != word:
+                return self._remember(core) + self._remember(word[len(core):])
+            signs = letters if plain else letters.lower().encode().decode("latin-1").translate(_BYTE_SIGNS)
+            return np.array([t.id for t in self._model.tokenize(signs)], "<u4").tobytes()
         return self._direct(word.decode())
 
+    def _remember(self, word: bytes) -> bytes:
+        if word not in self._known:
+            self._known[word] = self._word(word)
+        return self._known[word]
+
     def _direct(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@lru_cache(1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker: later tasks profit from words seen before."""
+    return WordTokenizer(path)
+
+
 @dataclass(frozen=True)
 class RoundRobin:
     """The order in which queues are served.
@@ -133,7 +143,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens
     token is in just one piece and sequences have no gaps; all but the last are
     full. Repeated rows are packed as often as they occur."""
     def tokenise(source: Iterator[dict]) -> Iterable[tuple]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         context = TaskContext.get()
         task = context.partitionId() if context else 0
