@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from bookroute.functions.calendar import extract_file_name, report_label
 from bookroute.functions.recipients import parse_recipients
 
-# Report subscriptions are configuration; their routes are listed on the
-# driver to build the (report, route) grid, after this bound is checked.
-MAX_ROUTES = 1_000
-
 
 def recipients(routes: DataFrame) -> DataFrame:
     """Parsed To, Cc and Bcc lists, the envelope and the To header, per route."""
@@ -26,22 +22,14 @@ def recipients(routes: DataFrame) -> DataFrame:
     )
 
 
-def route_names(routes: DataFrame) -> list[str]:
-    n = routes.count()
-    if n > MAX_ROUTES:
-        raise ValueError(f"{n} report routes exceed the bound of {MAX_ROUTES}")
-    return [r.route for r in routes.select("route").collect()]
-
-
 def report_grid(reports: DataFrame, routes: DataFrame) -> DataFrame:
     """Each (branch_id, run_id, period) report set, once per configured route,
     with the route's settings and the report label."""
-    names = route_names(routes)
+    names = routes.agg(F.collect_list("route")).scalar()
     grid = reports.select(
-        "branch_id", "run_id", "run_date", "period",
-        F.explode(F.array(*[F.lit(r) for r in names])).alias("route"),
+        "branch_id", "run_id", "run_date", "period", F.explode(names).alias("route"),
     )
-    return grid.join(F.broadcast(routes), "route").withColumn(
+    return grid.join(routes, "route").withColumn(
         "label", report_label("run_date", "period")
     )
 

@@ -22,11 +22,6 @@ from bookroute.sources.rules import RuleLists
 from bookroute.sources.tables import Tables
 
 
-# A selection of at most this many files is pushed into the row scan as an
-# id list; larger selections rely on the join alone.
-MAX_PUSHED_IDS = 1_000
-
-
 class Context:
     """Inputs of one deployment, stored as Parquet tables under ``tables_dir``."""
 
@@ -56,16 +51,14 @@ class Context:
         return extract_layout(files)
 
     def rows_of(self, files: DataFrame | None) -> DataFrame:
-        """Extract rows, restricted to ``files`` by a pushed-down id filter when
-        the selection is a few files (a run's or a date's extracts), so the
-        scan skips row groups by their statistics instead of reading all rows."""
+        """Extract rows in the id range of ``files``; the join with the files does
+        the rest. The range is pushed into the scan, which skips row groups by
+        their statistics, however many files are selected."""
         rows = self.tables.extract_rows
         if files is None:
             return rows
-        ids = files.select("extract_id").limit(MAX_PUSHED_IDS + 1).collect()
-        if len(ids) <= MAX_PUSHED_IDS:
-            rows = rows.where(F.col("extract_id").isin([r.extract_id for r in ids]))
-        return rows
+        first, last = files.agg(F.min("extract_id"), F.max("extract_id")).first()
+        return rows.where(F.lit(False) if first is None else F.col("extract_id").between(first, last))
 
     def conformed(self, counted_only: bool = True, files: DataFrame | None = None,
                   fields: tuple[str, ...] = STANDARD_FIELDS) -> DataFrame:

@@ -92,18 +92,18 @@ def merge_run_state(ctx: Context, store: Store, counted: DataFrame, run_id: int)
         )
 
 
-def warn_headers(ctx: Context, run_id: int) -> None:
-    """Log the run's extracts whose header lacks standard columns (they are
-    read as blank) or repeats a standard name (the first one is read)."""
+def record_header_problems(ctx: Context, store: Store, run_id: int) -> None:
+    """Store the run's extracts whose header lacks standard columns (they are
+    read as blank) or repeats a standard name (the first one is read), as the
+    table ``header_problems``, and log how many there are."""
     from bookroute.sources.extracts import header_check
 
     files = ctx.files.where(F.col("run_id") == run_id).select("extract_id", "header")
     checks = header_check(files).where((F.size("missing") > 0) | (F.size("repeated") > 0))
-    for c in checks.limit(1000).collect():
-        if c.missing:
-            log.warning("extract %s lacks %s; read as blank", c.extract_id, ", ".join(c.missing))
-        if c.repeated:
-            log.warning("extract %s repeats %s; the first is read", c.extract_id, ", ".join(c.repeated))
+    store.write_run("header_problems", checks, run_id)
+    n = store.read(f"header_problems/run_id={run_id}").count()
+    if n:
+        log.warning("run %s: %s extracts lack or repeat standard columns, see header_problems", run_id, n)
 
 
 def archive_run(ctx: Context, store: Store, run_id: int) -> None:
@@ -153,7 +153,7 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
             raise RunStopped(step)
 
     periods = run_periods(ctx, run_id)
-    warn_headers(ctx, run_id)
+    record_header_problems(ctx, store, run_id)
     archive_run(ctx, store, run_id)
     step_done("archive")
 
@@ -265,7 +265,8 @@ def backfill(ctx: Context, store: Store) -> DataFrame:
     """Process every counted extract in run order as one set-based job; write
     each route's reports for all runs at once, then the ledger. Returns the
     report rows as staged on storage."""
-    routed = store.stage(ctx.routed(passing_only=True).drop("landed_at", "run_date"), "backfill")
+    kept = ctx.routed(passing_only=True).where("outcome = 'kept'")
+    routed = store.stage(kept.drop("landed_at", "run_date"), "backfill")
     rows = route_rows(routed)
     for route in REPORT_ROUTES:
         store.write_runs(f"reports/{route}", stored_report(rows, route), fresh=True)

@@ -40,4 +40,4 @@ def test_run_rows_push_extract_ids_into_the_scan(spark, sf001):
     r = ctx.default_run_id()
     p = plan(ctx.conformed(files=ctx.files.where(F.col("run_id") == r)))
     pushed = p.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    assert "In(extract_id" in pushed
+    assert "GreaterThanOrEqual(extract_id" in pushed and "LessThanOrEqual(extract_id" in pushed
