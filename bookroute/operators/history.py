@@ -97,9 +97,10 @@ def extract_changes(counted_files: DataFrame, conformed: DataFrame) -> DataFrame
     return out.where(F.col("change").isNotNull())
 
 
-def booking_state(conformed: DataFrame) -> DataFrame:
-    """One current-state row per non-blank key: fields from its row in the last
-    extract holding it (run order; smallest row_no there).
+def booking_state(conformed: DataFrame, by_run: bool = False) -> DataFrame:
+    """One current-state row per non-blank key (``by_run``: per run and key):
+    fields from its row in the last extract holding it (run order; smallest
+    row_no there).
 
     The aggregate is a max over a struct, which is associative: merging each
     run's rows into the previous state gives the same table as one pass."""
@@ -109,9 +110,9 @@ def booking_state(conformed: DataFrame) -> DataFrame:
         F.col("period"),
         *[F.col(f) for f in VALUE_FIELDS],
     )
-    return keyed(conformed).groupBy("BookingNo").agg(
+    return keyed(conformed).groupBy(*(["run_id"] if by_run else []), "BookingNo").agg(
         F.max(latest).alias("s"),
-        F.min("run_id").alias("first_run_id"),
+        F.min(F.col("run_id")).alias("first_run_id"),
     )
 
 
@@ -128,8 +129,12 @@ def state_rows(state: DataFrame) -> DataFrame:
 
 def merge_state(state: DataFrame, run_rows: DataFrame) -> DataFrame:
     """Merge a run's cleaned rows into a state table built by ``booking_state``."""
-    incoming = booking_state(run_rows)
-    return incoming.unionByName(state).groupBy("BookingNo").agg(
+    return merged_state(booking_state(run_rows).unionByName(state))
+
+
+def merged_state(states: DataFrame) -> DataFrame:
+    """The state after all runs, from the states that single runs left."""
+    return states.groupBy("BookingNo").agg(
         F.max("s").alias("s"), F.min("first_run_id").alias("first_run_id")
     )
 

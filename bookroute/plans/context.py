@@ -16,6 +16,7 @@ from bookroute.operators.conform import MAX_BROADCAST_FILES, attach_files, confo
 from bookroute.operators.judge import RUN_ORDER, claims, flag_filters, judge, ledger_keys
 from bookroute.operators.routing import flag_routes, route_rows
 from bookroute.schema import STANDARD_FIELDS
+from bookroute.session import job_dir
 from bookroute.sources.extracts import counted_extracts, extract_layout
 from bookroute.sources.ledger import legacy_keys
 from bookroute.sources.rules import RuleLists
@@ -31,15 +32,20 @@ class Context:
 
     @cached_property
     def rules(self) -> RuleLists:
-        return RuleLists.from_table(self.tables.routing_rules.persist())
+        return RuleLists.from_table(self.tables.routing_rules)
 
     @cached_property
     def files(self) -> DataFrame:
         """Every landed file with ``period``, ``counted``, ``copy_no`` and ``copies``.
 
-        One row per landed workbook (metadata, not booking rows); it is kept
-        in memory because every job joins it to the rows, often twice."""
-        return counted_extracts(self.tables.extract_files).persist()
+        One row per landed workbook (metadata, not booking rows). Every job joins
+        it to the rows, often twice, so it is worked out once and stored. Unlike a
+        cached table, a stored one cannot be mistaken for a later listing in which
+        more files have landed."""
+        files = counted_extracts(self.tables.extract_files)
+        path = job_dir(self.spark, "files")
+        files.write.parquet(path)
+        return self.spark.read.schema(files.schema).parquet(path)
 
     @cached_property
     def files_broadcast_ok(self) -> bool:

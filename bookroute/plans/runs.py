@@ -11,12 +11,14 @@ of earlier runs, so a rerun after a stop anywhere reaches the same tables.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookroute.operators import audit
 from bookroute.operators import delivery
+from bookroute.operators.history import booking_state, merged_state, state_rows
 from bookroute.operators.ranking import rank_extracts
 from bookroute.operators.routing import report, route_rows
 from bookroute.plans.context import Context
@@ -50,7 +52,7 @@ def seed_ledger(ctx: Context, store: Store, before_run: int | None = None, judge
         if before_run is not None:
             files = files.where(F.col("run_id") < before_run)
         ledger = ctx.ledger(conformed=ctx.conformed(files=files))
-    store.replace_ledger_months(store.stage(ledger, "seed-ledger"))
+    store.write_ledger(ledger)
 
 
 def run_periods(ctx: Context, run_id: int) -> list:
@@ -58,38 +60,10 @@ def run_periods(ctx: Context, run_id: int) -> list:
     return [r.period for r in ctx.files.where(F.col("run_id") == run_id).select("period").distinct().collect()]
 
 
-def merge_run_state(ctx: Context, store: Store, counted: DataFrame, run_id: int) -> None:
-    """Merge the run's cleaned rows into the booking state table (one row per
-    booking, from its latest appearance), stored by month of that appearance.
-
-    Only the months the run touches are rewritten: the months of its own
-    extracts and those where its keys stood before (found by a key-only
-    semi-join). Merging is a max by order, so a retried run leaves the same
-    table."""
-    from bookroute.operators.history import booking_state, merge_state
-
-    rows = ctx.conformed(files=counted)
-    incoming = booking_state(rows)
-    if not store.exists("booking_state"):
-        months = incoming.select(F.col("s.period").alias("period")).distinct()
-        merged, old_months = incoming, []
-    else:
-        state = store.read("booking_state")
-        moved = state.join(incoming.select("BookingNo"), "BookingNo", "left_semi").select("period")
-        months = incoming.select(F.col("s.period").alias("period")).unionByName(moved).distinct()
-        old_months = [r.period for r in months.collect()]
-        merged = merge_state(state.where(F.col("period").isin(old_months)).drop("period"), rows)
-    staged = store.stage(merged.withColumn("period", F.col("s.period")), f"state-{run_id}")
-    (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period").parquet(store.path("booking_state"))
-    )
-    kept_months = {r.period for r in staged.select("period").distinct().collect()}
-    for m in sorted(set(old_months) - kept_months):
-        # A month whose bookings all moved to another month is emptied.
-        staged.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(
-            store.path("booking_state", f"period={m.isoformat()}")
-        )
+def read_booking_state(store: Store) -> DataFrame:
+    """One row per booking from its latest appearance, merged from what each run
+    stored. A rerun replaces its own part, so nothing of a superseded copy stays."""
+    return merged_state(store.read("booking_state").drop("run_id"))
 
 
 def record_header_problems(ctx: Context, store: Store, run_id: int) -> None:
@@ -127,20 +101,19 @@ def stored_report(rows: DataFrame, route: str) -> DataFrame:
     return out
 
 
-def report_index(counts: DataFrame) -> DataFrame:
-    """Every report (branch, run, period, route) of the counted extracts with
-    its row count, empty reports included."""
-    return counts.where(F.col("route").isin(*REPORT_ROUTES)).groupBy("branch_id", "run_id", "period", "route").agg(
-        F.sum("n").cast("long").alias("n_rows")
-    )
+def with_headers(report_rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Report rows preceded by one header record (null ``row_no``) per report of
+    ``reports`` (branch_id, run_id, period), so that empty reports are stored too."""
+    return reports.select("branch_id", F.col("run_id").cast("long"), "period").distinct().unionByName(
+        report_rows, allowMissingColumns=True
+    ).select(*report_rows.columns)
 
 
-def write_run_reports(store: Store, rows: DataFrame, run_id: int) -> None:
-    """Each route's report rows of the run, ordered as reported; every run
-    writes its folder, so an empty report keeps its schema on storage."""
+def write_run_reports(store: Store, rows: DataFrame, reports: DataFrame, run_id: int) -> None:
+    """Each route's report rows of the run, ordered as reported."""
     for route in REPORT_ROUTES:
-        out = stored_report(rows, route).drop("run_id").orderBy("branch_id", "period", "extract_id", "row_no")
-        store.write_run(f"reports/{route}", out, run_id)
+        out = with_headers(stored_report(rows, route), reports)
+        store.write_run(f"reports/{route}", out.orderBy("branch_id", "period", "extract_id", "row_no"), run_id)
 
 
 def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None = None) -> DataFrame:
@@ -166,7 +139,7 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
 
     counted_list = counted.select("extract_id", "branch_id", "run_id", "run_date", "period")
     counts = audit.route_counts(counted_list, routed)
-    write_run_reports(store, rows, run_id)
+    write_run_reports(store, rows, counted_list, run_id)
     step_done("reports")
 
     funnel = audit.filter_funnel(counted_list, routed)
@@ -184,7 +157,7 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
         publish_snapshot(ctx, store, run_date[0])
     step_done("snapshot")
 
-    merge_run_state(ctx, store, counted, run_id)
+    store.write_run("booking_state", booking_state(ctx.conformed(files=counted)), run_id)
     step_done("state")
 
     keys = audit.new_keys(routed).select("period", "BookingNo", "extract_id")
@@ -203,19 +176,11 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
     store.write_run("run_audit", audit_row, run_id)
     step_done("audit")
 
-    if n_new > 0:
-        store.commit_ledger(keys, run_id, periods)
+    store.commit_ledger(keys, run_id)
     step_done("ledger")
     return rows
 
 
-def rows_as_routed(rows: DataFrame) -> DataFrame:
-    """Route rows regrouped as kept rows with their ``routes`` list (for counts)."""
-    return rows.groupBy("extract_id", "row_no").agg(F.collect_list("route").alias("routes")).withColumn(
-        "outcome", F.lit("kept")
-    )
-
-
 def ledger_size_before(store: Store, run_id: int) -> int:
     """Ledger keys held before ``run_id``: the latest earlier audit row's size
     when the store has one (no ledger scan), else a count of earlier keys."""
@@ -236,6 +201,22 @@ def _fresh_store(spark: SparkSession, job: str) -> Store:
     return Store(spark, job_dir(spark, job))
 
 
+def process_run(spark: SparkSession, tables_dir: str, store_dir: str, run_id: int) -> DataFrame:
+    """Process one run on the lasting store in ``store_dir`` and return its report
+    rows. The first run on a new store imports the old keys; every run reads only
+    its own extracts and the ledger months they cover."""
+    ctx = Context(spark, tables_dir)
+    store = Store(spark, store_dir)
+    if not store.exists("ledger"):
+        import_legacy_keys(ctx, store)
+    return daily_run(ctx, store, run_id)
+
+
+def import_legacy_keys(ctx: Context, store: Store) -> None:
+    """Start the ledger with the keys of the old stores, as run 0."""
+    store.write_ledger(ctx.legacy.withColumn("extract_id", F.lit(None).cast("long")))
+
+
 def daily_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled run (the latest month-close run), after the ledger left by all earlier runs."""
     ctx = Context(spark, tables_dir)
@@ -268,8 +249,9 @@ def backfill(ctx: Context, store: Store) -> DataFrame:
     kept = ctx.routed(passing_only=True).where("outcome = 'kept'")
     routed = store.stage(kept.drop("landed_at", "run_date"), "backfill")
     rows = route_rows(routed)
+    reports = ctx.files.where("counted")
     for route in REPORT_ROUTES:
-        store.write_runs(f"reports/{route}", stored_report(rows, route), fresh=True)
+        store.write_runs(f"reports/{route}", with_headers(stored_report(rows, route), reports), fresh=True)
     seed_ledger(ctx, store, judged=routed)
     return rows
 
@@ -281,20 +263,19 @@ def backfill_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every report of the backfill and list them with their row counts
-    and the column names read back from storage."""
-    ctx = Context(spark, tables_dir)
+    """Write every report of the backfill and list them as read back from
+    storage, with their row counts and column names."""
     store = _fresh_store(spark, "write_reports")
-    rows = backfill(ctx, store)
-    counted = ctx.files.where("counted").select("extract_id", "branch_id", "run_id", "run_date", "period")
-    index = report_index(audit.route_counts(counted, rows_as_routed(rows)))
-    stored = {route: [c for c in store.read(f"reports/{route}").columns if c in report_headers(route)]
-              for route in REPORT_ROUTES}
-    cols = F.create_map(*[x for route in REPORT_ROUTES for x in (F.lit(route), F.array(*[F.lit(c) for c in stored[route]]))])
-    return index.select(
-        "branch_id", F.col("run_id").cast("long"), "period", "route",
-        F.col("n_rows").cast("long"), cols[F.col("route")].alias("columns"),
-    )
+    backfill(Context(spark, tables_dir), store)
+    listed = []
+    for route in REPORT_ROUTES:
+        stored = store.read(f"reports/{route}")
+        columns = [c for c in stored.columns if c in report_headers(route)]
+        listed.append(stored.groupBy("branch_id", F.col("run_id").cast("long").alias("run_id"), "period").agg(
+            F.count("row_no").alias("n_rows")
+        ).select("branch_id", "run_id", "period", F.lit(route).alias("route"), "n_rows",
+                 F.array(*[F.lit(c) for c in columns]).alias("columns")))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def export_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,36 +308,30 @@ def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the old stores into the ledger as run 0 and return the keys."""
     ctx = Context(spark, tables_dir)
     store = _fresh_store(spark, "read_ledger")
-    store.replace_ledger_months(store.stage(ctx.legacy.withColumn("extract_id", F.lit(None).cast("long")), "legacy"))
+    import_legacy_keys(ctx, store)
     return store.ledger().select("period", "BookingNo", "run_id")
 
 
 def commit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit the default run's new keys twice over a ledger of earlier runs;
-    return the keys stored for that run (one copy each)."""
+    """Process the default run, whose last write is its ledger keys, commit those
+    keys a second time, and return the keys stored for the run (one copy each)."""
     ctx = Context(spark, tables_dir)
     store = _fresh_store(spark, "commit_ledger")
     r = latest_run_id(ctx)
     seed_ledger(ctx, store, before_run=r)
-    periods = run_periods(ctx, r)
-    counted = ctx.files.where(F.col("counted") & (F.col("run_id") == r))
-    prior = store.ledger().where(F.col("period").isin(periods) & (F.col("run_id") < r))
-    keys = store.stage(
-        audit.new_keys(ctx.judged(conformed=ctx.conformed(files=counted), prior=prior)).select(
-            "period", "BookingNo", "extract_id"
-        ),
-        f"keys-{r}",
-    )
-    for _ in range(2):
-        store.commit_ledger(keys, r, periods)
-    return store.ledger().where(F.col("run_id") == r).select("period", "BookingNo", "run_id")
+    daily_run(ctx, store, r)
+    added = F.col("run_id") == r
+    store.commit_ledger(store.stage(store.ledger().where(added), f"keys-{r}"), r)
+    return store.ledger().where(added).select("period", "BookingNo", "run_id")
 
 
 def compact_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the ledger run by run, in pieces, then compact it month by month."""
+    """Store the ledger as its runs leave it, one piece per run and month, then
+    compact it to one set of files per month and return it."""
     ctx = Context(spark, tables_dir)
     store = _fresh_store(spark, "compact_ledger")
-    seed_ledger(ctx, store)
+    import_legacy_keys(ctx, store)
+    store.commit_runs(ctx.ledger().where("run_id > 0"))
     return store.compact_ledger().select("period", "BookingNo", "run_id", "extract_id")
 
 
@@ -390,15 +365,8 @@ def publish_status_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_booking_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the booking state table from all counted extracts and return it.
-
-    The state is a max-by-order aggregate, so this one pass equals merging
-    the extracts one at a time (``history.merge_state``), which is how a daily
-    run keeps the table current."""
-    from bookroute.operators.history import booking_state, state_rows
-
-    ctx = Context(spark, tables_dir)
+    """Store the state that each run leaves of its bookings, as a daily run does,
+    and return the state after all runs."""
     store = _fresh_store(spark, "upsert_booking_state")
-    state = booking_state(ctx.conformed())
-    state.write.mode("overwrite").parquet(store.path("booking_state"))
-    return state_rows(store.read("booking_state"))
+    store.write_runs("booking_state", booking_state(Context(spark, tables_dir).conformed(), by_run=True))
+    return state_rows(read_booking_state(store))

@@ -42,33 +42,28 @@ def snapshot_rows(ctx: Context, current: DataFrame) -> DataFrame:
 
 
 def publish_snapshot(ctx: Context, store: Store, run_date: dt.date) -> DataFrame:
-    """Replace the snapshot of every branch whose current extract passes the
-    header check; record failed branches with their missing columns. Returns
-    the published rows."""
-    current = current_extracts(ctx.files, run_date).persist()
-    failures = current.where(~F.col("snapshot_ok")).select(
-        "branch_id", "extract_id",
-        F.filter("missing", lambda c: F.array_contains(F.array(*[F.lit(f) for f in SNAPSHOT_FIELDS]), c)).alias("missing"),
-        F.lit(run_date).alias("run_date"),
-    )
-    failures.write.mode("overwrite").parquet(store.path("snapshot_failures", f"run_date={run_date.isoformat()}"))
-    rows = store.stage(snapshot_rows(ctx, current), f"snapshot-{run_date.isoformat()}")
-    # Branches whose snapshot is replaced: every passing branch, rows or not.
-    passing = [r.branch_id for r in current.where("snapshot_ok").select("branch_id").collect()]
-    with_rows = {r.branch_id for r in rows.select("branch_id").distinct().collect()}
-    if with_rows:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("branch_id")
-            .parquet(store.path("snapshot"))
-        )
-    for b in sorted(set(passing) - with_rows):
-        # A current extract without rows clears the branch's snapshot.
-        rows.where(F.lit(False)).drop("branch_id").write.mode("overwrite").parquet(
-            store.path("snapshot", f"branch_id={b}")
-        )
-    for f in failures.collect():
-        log.warning("snapshot of branch %s not replaced: extract %s lacks %s", f.branch_id, f.extract_id, f.missing)
-    current.unpersist()
-    return rows.select(*SNAPSHOT_COLUMNS)
+    """Publish the snapshot of every branch whose current extract passes the
+    header check, and return its rows.
+
+    Each date has its own folders, and the index names the branches published
+    for it, those with an empty extract included, and the failed ones with their
+    missing columns. Publishing an older date again leaves newer ones as they are."""
+    day = f"run_date={run_date.isoformat()}"
+    current = store.stage(current_extracts(ctx.files, run_date), f"snapshot-{run_date.isoformat()}")
+    rows = snapshot_rows(ctx, current)
+    rows.write.mode("overwrite").parquet(store.path("snapshot", day))
+    needed = F.array(*[F.lit(f) for f in SNAPSHOT_FIELDS])
+    current.select(
+        "branch_id", "extract_id", F.col("snapshot_ok").alias("published"),
+        F.array_intersect("missing", needed).alias("missing"),
+    ).write.mode("overwrite").parquet(store.path("snapshot_index", day))
+    failed = current.where(~F.col("snapshot_ok")).count()
+    if failed:
+        log.warning("%s branches lack snapshot columns and keep their last snapshot, see snapshot_index", failed)
+    return store.spark.read.schema(rows.schema).parquet(store.path("snapshot", day))
+
+
+def read_snapshot(store: Store) -> DataFrame:
+    """Each branch's rows as published for the latest date it did not fail on."""
+    latest = store.read("snapshot_index").where("published").groupBy("branch_id").agg(F.max("run_date").alias("run_date"))
+    return store.read("snapshot").join(latest, ["branch_id", "run_date"], "left_semi").select(*SNAPSHOT_COLUMNS)

@@ -3,13 +3,16 @@
 Layout, one folder per table:
 
 - ``reports/<route>/run_id=<r>/``: a run's report rows of one route, with
-  branch_id and period columns. Every run writes its folder, so an empty
-  report still has its schema on storage.
-- ``report_index/``, ``funnel/``, ``route_counts/``, ``outbox/``,
-  ``run_audit/``: per-run folders ``run_id=<r>/``.
+  branch_id and period columns. Each report (branch, period) begins with a
+  header record, whose ``row_no`` is null, so an empty report is stored too.
+- ``funnel/``, ``route_counts/``, ``outbox/``, ``run_audit/``,
+  ``header_problems/``, ``booking_state/``: per-run folders ``run_id=<r>/``.
 - ``archive/run_id=<r>/period=<p>/``: raw rows of every landed extract.
-- ``snapshot/branch_id=<b>/``: the current status snapshot of each branch.
-- ``ledger/period=<p>/``: reported keys with the run and extract that added them.
+- ``snapshot/run_date=<d>/``, ``snapshot_index/run_date=<d>/``: the status
+  snapshots published for a date and the branches they were published for.
+- ``ledger/base-<v>/period=<p>/`` and ``ledger/runs-<v>/run_id=<r>/period=<p>/``:
+  reported keys with the run and extract that added them. The base holds the
+  keys as last compacted, the run folders what each run committed since.
 
 Every write for a run goes to that run's own folders and replaces only
 them, so retrying a run reproduces its outputs; the ledger is written last.
@@ -31,6 +34,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder; none if it is absent."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 class Store:
     """Output tables under ``root``."""
 
@@ -69,62 +79,74 @@ class Store:
 
     # --- ledger ---------------------------------------------------------------
 
+    def _ledger_version(self) -> int:
+        """The newest version whose base was written to the end (0 if none). The
+        success marker, which a write leaves last, is what switches versions."""
+        names = _folder_names(self.spark, self.path("ledger"))
+        versions = sorted((int(n.removeprefix("base-")) for n in names if n.startswith("base-")), reverse=True)
+        return next((v for v in versions if self.exists("ledger", f"base-{v}", "_SUCCESS")), 0)
+
     def ledger(self) -> DataFrame:
-        """The stored ledger (period, BookingNo, run_id, extract_id); empty if absent."""
-        if not self.exists("ledger"):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path("ledger"))
-
-    def append_ledger(self, keys: DataFrame) -> None:
-        keys.select(*[f.name for f in LEDGER_SCHEMA.fields]).hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(
-            self.path("ledger")
+        """The stored ledger (BookingNo, run_id, extract_id, period); empty if absent.
+
+        A run's keys are those of its latest commit, or of the base if it
+        committed nothing since the last compaction."""
+        v = self._ledger_version()
+        reader, columns = self.spark.read.schema(LEDGER_SCHEMA), LEDGER_SCHEMA.names
+        if self.exists("ledger", f"base-{v}", "_SUCCESS"):
+            base = reader.parquet(self.path("ledger", f"base-{v}")).select(*columns)
+        else:
+            base = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        names = _folder_names(self.spark, self.path("ledger", f"runs-{v}"))
+        committed = [int(n.removeprefix("run_id=")) for n in names if n.startswith("run_id=")]
+        if not committed:
+            return base
+        since = reader.parquet(self.path("ledger", f"runs-{v}")).select(*columns)
+        return base.where(~F.col("run_id").isin(committed)).unionByName(since)
+
+    def write_ledger(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole ledger in a new version. Readers see the
+        old version until the new one is complete; a stopped write changes nothing."""
+        (
+            rows.select(*LEDGER_SCHEMA.names)
+            .hint("rebalance", "period")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy("period")
+            .parquet(self.path("ledger", f"base-{self._ledger_version() + 1}"))
         )
 
-    def replace_ledger_months(self, rows: DataFrame) -> None:
-        """Replace the months present in ``rows`` with exactly ``rows``, each
-        month swapped as a whole when the write commits (dynamic partition
-        overwrite). ``rows`` must not be read from the months it replaces;
-        stage it first."""
+    def commit_ledger(self, keys: DataFrame, run_id: int) -> None:
+        """Make ``keys`` (period, BookingNo, extract_id) the keys that run ``run_id``
+        added. Only the run's own folder is replaced, also when ``keys`` is empty."""
         (
-            rows.select(*[f.name for f in LEDGER_SCHEMA.fields])
+            keys.select("BookingNo", "extract_id", "period")
             .hint("rebalance", "period")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("period")
-            .parquet(self.path("ledger"))
+            .parquet(self.path("ledger", f"runs-{self._ledger_version()}", f"run_id={run_id}"))
         )
 
+    def commit_runs(self, keys: DataFrame) -> None:
+        """Commit the keys of many new runs at once, each to its own folder."""
+        (
+            keys.select(*LEDGER_SCHEMA.names)
+            .hint("rebalance", "run_id", "period")
+            .write.mode("append")
+            .partitionBy("run_id", "period")
+            .parquet(self.path("ledger", f"runs-{self._ledger_version()}"))
+        )
+
+    def compact_ledger(self) -> DataFrame:
+        """Merge the runs' pieces into one set of files per month, rows unchanged."""
+        self.write_ledger(self.ledger())
+        return self.ledger()
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a staging table and read it back: cuts lineage, so
         later writes to the tables it was read from cannot change it."""
         path = self.path("_staging", name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def commit_ledger(self, keys: DataFrame, run_id: int, periods: list) -> int:
-        """Add run ``run_id``'s keys to the ledger, idempotently.
-
-        If the months already hold keys of this run (a retry after an earlier
-        attempt reached the ledger), those months are rebuilt from their other
-        keys plus ``keys``; otherwise the keys are appended. Returns the number
-        of keys written."""
-        staged = self.stage(keys.withColumn("run_id", F.lit(run_id).cast("long")), f"ledger-run-{run_id}")
-        n = staged.count()
-        current = self.ledger().where(F.col("period").isin(periods)) if periods else None
-        seen = current is not None and current.where(F.col("run_id") == run_id).limit(1).count() > 0
-        if seen:
-            kept = current.where(F.col("run_id") != run_id)
-            rebuilt = self.stage(kept.unionByName(staged.select(*kept.columns)), f"ledger-months-{run_id}")
-            self.replace_ledger_months(rebuilt)
-        elif n > 0:
-            self.append_ledger(staged)
-        return n
-
-    def compact_ledger(self) -> DataFrame:
-        """Rewrite each month of the ledger as one set of files without changing
-        its rows; each month is replaced in one step."""
-        # Range partitioning keeps a month's keys in few files without sending
-        # a large month to a single task.
-        compacted = self.stage(self.ledger().repartitionByRange("period", "BookingNo"), "ledger-compacted")
-        self.replace_ledger_months(compacted)
-        return self.ledger()
+        return self.spark.read.schema(df.schema).parquet(path)
