@@ -21,12 +21,14 @@ Rules per batch, equal to judging counted extracts one by one in arrival order:
   period) supersedes it: its rows leave the results, and the keys it claimed
   pass to the next extract in arrival order holding them, whose rows are
   then reported.
+- An extract that shows up after later ones were processed takes the keys it
+  holds; the rows of the extracts it displaces leave the results.
 - No watermark: keys never expire from the ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,19 +129,14 @@ class ReportStream:
         )
         changed = new_claims.join(old, ["period", "BookingNo"], "left").where(
             ~F.equal_null(F.col("extract_id"), F.col("_old"))
-        ).drop("_old")
+        ).withColumnRenamed("_old", "old_extract_id")
         self._write("claims", changed.withColumn("epoch", e), epoch)
         changed = self._read("claims").where(F.col("epoch") == epoch).drop("epoch")
 
         # Rows kept in this batch: new extracts' survivors, plus rows of earlier
         # extracts that now hold a key passed on by a superseded copy.
-        mine = flagged.join(
-            changed.select("period", "BookingNo", F.col("extract_id").alias("_claimer")), ["period", "BookingNo"], "left"
-        )
-        kept = mine.where(
-            ~F.col("excluded") & ~F.col("denied")
-            & ((F.col("BookingNo") == "") | (F.col("_claimer") == F.col("extract_id")))
-        ).drop("_claimer")
+        mine = self._with_claimer(flagged, changed)
+        kept = mine.where(~F.col("excluded") & ~F.col("denied") & self._holds_key()).drop("_claimer")
         kept_old = None
         if any_superseded:
             moved = changed.join(new_counted.select("extract_id"), "extract_id", "left_anti").where(
@@ -154,19 +151,35 @@ class ReportStream:
         routed = flag_routes(kept.withColumn("outcome", F.lit("kept")), self.rules)
         self._write("out", route_rows(routed).withColumn("epoch", e), epoch)
 
-        delta = self._funnel_delta(flagged, changed, kept_old, superseded if any_superseded else None, epoch)
+        displaced = changed.where("old_extract_id IS NOT NULL").join(
+            superseded.select(F.col("extract_id").alias("old_extract_id")), "old_extract_id", "left_anti"
+        )
+        delta = self._funnel_delta(mine, kept_old, superseded if any_superseded else None, displaced, epoch)
         self._write("funnel", delta.withColumn("epoch", e), epoch)
-        self._write("kept", kept.select("extract_id", "row_no").withColumn("epoch", e), epoch)
+        keyed = kept.where(F.col("BookingNo") != "")
+        self._write("kept", keyed.select("extract_id", "row_no", "branch_id", "period", "BookingNo").withColumn("epoch", e), epoch)
         self._snapshot(files_now, epoch)
         files_now.unpersist()
 
+    @staticmethod
+    def _with_claimer(rows: DataFrame, claims: DataFrame) -> DataFrame:
+        """``rows`` with the extract that claims their key as ``_claimer``. Blank
+        keys are never claimed and stay out of the join, which they would skew."""
+        claimer = claims.select("period", "BookingNo", F.col("extract_id").alias("_claimer"))
+        keyed = rows.where(F.col("BookingNo") != "").join(claimer, ["period", "BookingNo"], "left")
+        return keyed.unionByName(rows.where(F.col("BookingNo") == "").withColumn("_claimer", F.lit(None).cast("long")))
+
+    @staticmethod
+    def _holds_key() -> Column:
+        return (F.col("BookingNo") == "") | F.equal_null(F.col("_claimer"), F.col("extract_id"))
+
     def _rows(self, files: DataFrame, epoch: int | None) -> DataFrame:
         """Data rows of ``files`` joined to their header layout."""
         stored = self._read("rows")
         if epoch is not None:
             stored = stored.where(F.col("epoch") == epoch)
         layout = extract_layout(files)
-        return stored.drop("epoch").join(F.broadcast(layout), "extract_id")
+        return stored.drop("epoch").join(layout, "extract_id")
 
     def _claims(self, before: int) -> DataFrame:
         """The effective claim per key: its latest claim row, if it names an extract."""
@@ -200,24 +213,27 @@ class ReportStream:
         )
         return affected.join(claimed, ["period", "BookingNo"], "left")
 
-    def _funnel_delta(self, flagged: DataFrame, changed: DataFrame, kept_old: DataFrame | None,
-                      superseded: DataFrame | None, epoch: int) -> DataFrame:
+    def _funnel_delta(self, mine: DataFrame, kept_old: DataFrame | None, superseded: DataFrame | None,
+                      displaced: DataFrame, epoch: int) -> DataFrame:
         """Changes to the running funnel per (branch, period) made by this batch."""
         o = F.when(F.col("excluded"), "status").when(F.col("denied"), "corporate")
-        new = flagged.join(
-            changed.select("period", "BookingNo", F.col("extract_id").alias("_c")),
-            ["period", "BookingNo"], "left",
-        ).withColumn(
-            "outcome",
-            o.when((F.col("BookingNo") == "") | (F.col("_c") == F.col("extract_id")), "kept").otherwise("ledger"),
-        )
+        new = mine.withColumn("outcome", o.when(self._holds_key(), "kept").otherwise("ledger"))
         sign = F.lit(1)
         parts = [new.select("branch_id", "period", "outcome", sign.alias("d"))]
         if kept_old is not None:
             parts.append(kept_old.select("branch_id", "period", F.lit("kept").alias("outcome"), F.lit(1).alias("d")))
             parts.append(kept_old.select("branch_id", "period", F.lit("ledger").alias("outcome"), F.lit(-1).alias("d")))
-        gone = self._superseded_outcomes(superseded, epoch) if superseded is not None else None
-        if gone is not None:
+        held = self._read("kept", before=epoch)
+        if held is not None:
+            # Rows of extracts whose key an earlier arrival took in this batch.
+            lost = held.select("extract_id", "row_no", "branch_id", "period", "BookingNo").distinct().join(
+                displaced.select("period", "BookingNo", F.col("old_extract_id").alias("extract_id")),
+                ["period", "BookingNo", "extract_id"], "left_semi",
+            )
+            parts.append(lost.select("branch_id", "period", F.lit("kept").alias("outcome"), F.lit(-1).alias("d")))
+            parts.append(lost.select("branch_id", "period", F.lit("ledger").alias("outcome"), F.lit(1).alias("d")))
+        if superseded is not None:
+            gone = self._superseded_outcomes(superseded, epoch)
             parts.append(gone.select("branch_id", "period", "outcome", F.lit(-1).alias("d")))
         allp = parts[0]
         for p in parts[1:]:
@@ -229,19 +245,15 @@ class ReportStream:
                            ("ledger", "dropped_ledger"), ("kept", "survivors"))],
         )
 
-    def _superseded_outcomes(self, superseded: DataFrame, epoch: int) -> DataFrame | None:
+    def _superseded_outcomes(self, superseded: DataFrame, epoch: int) -> DataFrame:
         """Outcomes of the rows of extracts superseded now, as they stood."""
         files = self._files(before=epoch).join(superseded, "extract_id", "left_semi")
         files = counted_extracts(files)
         rows = flag_filters(conform(self._rows(files, None)), self.rules)
-        kept = self._read("kept", before=epoch)
-        if kept is None:
-            return None
-        k = kept.select("extract_id", "row_no", F.lit(True).alias("_kept"))
-        return rows.join(k, ["extract_id", "row_no"], "left").select(
+        return self._with_claimer(rows, self._claims(before=epoch)).select(
             "branch_id", "period",
             F.when(F.col("excluded"), "status").when(F.col("denied"), "corporate")
-            .when(F.col("_kept"), "kept").otherwise("ledger").alias("outcome"),
+            .when(self._holds_key(), "kept").otherwise("ledger").alias("outcome"),
         )
 
     def _snapshot(self, files_now: DataFrame, epoch: int) -> None:
@@ -264,14 +276,14 @@ class ReportStream:
 
     # --- the query ---------------------------------------------------------------------
 
-    def start(self, landing_dir: str, checkpoint: str, files_per_batch: int = 50):
+    def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None):
         """Start the stream over ``landing_dir`` and process what is there
-        (``availableNow``); returns the streaming query."""
-        source = (
-            self.spark.readStream.schema(LANDING_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir)
-        )
+        (``availableNow``), in one batch unless ``files_per_batch`` is given;
+        returns the streaming query."""
+        reader = self.spark.readStream.schema(LANDING_SCHEMA)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        source = reader.parquet(landing_dir)
         return (
             source.writeStream.foreachBatch(lambda df, epoch: self.process_batch(df, int(epoch)))
             .option("checkpointLocation", checkpoint)
@@ -286,8 +298,11 @@ class ReportStream:
         return df.join(counted, "extract_id", "left_semi")
 
     def report_rows(self) -> DataFrame:
-        out = self._read("out")
-        return self._live(out.drop("epoch"))
+        """Report rows as they stand: those whose extract still counts and holds
+        their key, once each even if the key left the extract and came back."""
+        out = self._live(self._read("out").drop("epoch"))
+        held = self._with_claimer(out, self._claims(before=1 << 62)).where(self._holds_key())
+        return held.select(*out.columns).dropDuplicates(["extract_id", "row_no", "route"])
 
     def ledger(self) -> DataFrame:
         held = self.legacy.select("period", "BookingNo", F.col("run_id").cast("long"), F.lit(None).cast("long").alias("extract_id"))

@@ -8,9 +8,11 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bookroute.plans.context import Context
 from bookroute.sinks.store import Store
+from bookroute.streaming.landing import land_extracts, stream_reports
 from bookroute.streaming.reports import ReportStream
 from tests.brute import Model
 from tests.golden import HEADER, write_tables
@@ -110,3 +112,32 @@ def test_funnel_totals_equal_model(streamed):
     rows = stream.funnel_totals().collect()
     assert len(rows) == 1
     assert {k: rows[0][k] for k in want} == want
+
+
+def test_late_extract_takes_its_keys_back(spark, streamed, tmp_path):
+    """Extract 2 is processed first; extract 1, which arrived before it, shows up later."""
+    root = str(tmp_path / "tables")
+    write_stream_tables(spark, root)
+    for table in ("extract_files", "extract_rows"):
+        two = spark.read.parquet(f"{root}/{table}.parquet").where("extract_id < 3")
+        two.write.parquet(f"{tmp_path}/two/{table}.parquet")
+    for table in ("legacy_ledger", "routing_rules", "report_routes"):
+        spark.read.parquet(f"{root}/{table}.parquet").write.parquet(f"{tmp_path}/two/{table}.parquet")
+    ctx, store = Context(spark, f"{tmp_path}/two"), Store(spark, str(tmp_path / "store"))
+    stream = ReportStream(spark, store, ctx.rules, ctx.legacy)
+    for extract in (2, 1):
+        files = ctx.tables.extract_files.where(F.col("extract_id") == extract)
+        land_extracts(files, ctx.tables.extract_rows, store.path("_landing"))
+        stream.start(store.path("_landing"), store.path("_checkpoint")).awaitTermination()
+    model = Model(f"{tmp_path}/two", order="arrival")
+    got = [(r.extract_id, r.row_no, r.route) for r in stream.report_rows().collect()]
+    assert sorted(got) == sorted(model.route_rows())
+    assert {(r.period, r.BookingNo): (r.run_id, r.extract_id) for r in stream.ledger().collect()} == model.ledger
+    totals = stream.funnel_totals().first()
+    outcomes = list(model.outcomes.values())
+    assert (totals.survivors, totals.dropped_ledger) == (outcomes.count("kept"), outcomes.count("ledger"))
+
+
+def test_stored_tables_streamed_in_two_landings(spark, sf001):
+    got = sorted((r.extract_id, r.row_no, r.route) for r in stream_reports(spark, sf001).collect())
+    assert got == sorted(Model(sf001, order="arrival").route_rows())
