@@ -68,11 +68,6 @@ def route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Context(spark, tables_dir).route_rows()
 
 
-def backfill_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All report rows of processing every counted extract in run order."""
-    return Context(spark, tables_dir).route_rows()
-
-
 def key_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _key_account_report(Context(spark, tables_dir).route_rows())
 
@@ -89,11 +84,6 @@ def unrouted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _unrouted_rows(Context(spark, tables_dir).routed(passing_only=True))
 
 
-def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The final ledger of the backfill: legacy keys and each key's first survivor."""
-    return Context(spark, tables_dir).ledger()
-
-
 # --- parameters -------------------------------------------------------------
 
 def latest_run_id(ctx: Context) -> int:
@@ -226,11 +216,6 @@ def merge_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The old stores' keys as distinct cleaned keys per month, run 0."""
-    return Context(spark, tables_dir).legacy.select("period", "BookingNo", "run_id")
-
-
 def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each branch's extracts of a month ranked newest first."""
     ctx = Context(spark, tables_dir)
@@ -368,10 +353,6 @@ def extract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history.extract_changes(ctx.files.where("counted"), ctx.conformed())
 
 
-def upsert_booking_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _history.state_rows(_history.booking_state(Context(spark, tables_dir).conformed()))
-
-
 def booking_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history.booking_status_history(Context(spark, tables_dir).conformed())
 

@@ -3,6 +3,7 @@
 import pytest
 
 from bookroute import jobs
+from bookroute.plans import runs
 from tests.brute import Model
 
 
@@ -17,7 +18,7 @@ def test_route_rows_match_sequential_model(spark, sf01, model):
 
 
 def test_ledger_matches_sequential_model(spark, sf01, model):
-    got = {(r.period, r.BookingNo): (r.run_id, r.extract_id) for r in jobs.rebuild_ledger(spark, sf01).collect()}
+    got = {(r.period, r.BookingNo): (r.run_id, r.extract_id) for r in runs.rebuild_ledger(spark, sf01).collect()}
     assert got == model.ledger
 
 

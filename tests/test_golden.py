@@ -56,7 +56,7 @@ def test_report_values_are_cleaned(spark, golden):
 
 
 def test_ledger_and_new_keys(spark, golden):
-    led = jobs.rebuild_ledger(spark, golden)
+    led = runs.rebuild_ledger(spark, golden)
     may = [r for r in led.collect() if str(r.period) == "2025-05-01"]
     assert len(may) == 12
     nk = jobs.new_keys(spark, golden).collect()

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from bookroute.operators.history import booking_state, state_rows
