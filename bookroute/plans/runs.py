@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookroute.operators import audit
@@ -24,8 +24,10 @@ from bookroute.operators.routing import report, route_rows
 from bookroute.plans.context import Context
 from bookroute.plans.snapshot import publish_snapshot
 from bookroute.schema import COUNTED_ROUTES, REPORT_ROUTES, REVIEW_COLUMN, REVIEW_HEADER, report_headers
-from bookroute.session import job_dir
+from bookroute.session import job_dir, ship_package
 from bookroute.sinks.store import Store
+from bookroute.sources.tables import Tables
+from bookroute.sources.workbooks import parse_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -281,7 +283,6 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export every report of the backfill as a one-sheet workbook (empty
     reports included), write the files, and return them with their content."""
-    from bookroute.session import ship_package
     from bookroute.sinks.workbooks import export_workbooks, write_workbook_files
 
     ship_package(spark)
@@ -335,6 +336,37 @@ def compact_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.compact_ledger().select("period", "BookingNo", "run_id", "extract_id")
 
 
+def ledger_month_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure the ledger as its runs leave it: keys per month and run piece, with
+    each month's pieces and keys, to decide which months to compact."""
+    ctx = Context(spark, tables_dir)
+    store = _fresh_store(spark, "ledger_month_sizes")
+    import_legacy_keys(ctx, store)
+    store.commit_runs(ctx.ledger().where("run_id > 0"))
+    month = Window.partitionBy("period")
+    pieces = store.ledger().groupBy("period", F.col("run_id").cast("long").alias("run_id")).agg(F.count("*").alias("keys"))
+    return pieces.withColumns({"month_pieces": F.count("*").over(month), "month_keys": F.sum("keys").over(month)})
+
+
+def read_extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the landed workbook files and return the rows of their first sheets,
+    with the header as row 0.
+
+    Stores them in the form that every other job reads, as ``extract_files`` and
+    ``extract_rows``, and lists files that cannot be read in ``unreadable_files``."""
+    ship_package(spark)
+    store = _fresh_store(spark, "read_extract_workbooks")
+    books = Tables(spark, tables_dir).extract_workbooks
+    parsed = store.stage(parse_workbooks(books, "extract_id"), "workbook-rows")
+    landed = books.drop("content")
+    headers = parsed.where("sheet_name is not null and coalesce(row_no, 0) = 0").select(
+        "extract_id", "sheet_name", F.coalesce("cells", F.array().cast("array<string>")).alias("header"))
+    landed.join(headers, "extract_id").write.parquet(store.path("extract_files.parquet"))
+    parsed.where("row_no > 0").select("extract_id", "row_no", "cells").write.parquet(store.path("extract_rows.parquet"))
+    landed.join(parsed.where("sheet_name is null"), "extract_id", "left_semi").write.parquet(store.path("unreadable_files"))
+    return parsed.where("row_no is not null").select("extract_id", "row_no", "sheet_name", "cells")
+
+
 def archive_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every landed extract's raw rows under its run and month, and
     return them with each month's newest extract marked current."""

@@ -18,6 +18,7 @@ class Tables:
     - legacy_ledger: lines of the old per-month stores of reported keys.
     - routing_rules: the status, deny, key-account and agent lists.
     - report_routes: report subscriptions and name templates.
+    - extract_workbooks: landed workbook files as bytes, not yet read.
     """
 
     spark: SparkSession
@@ -45,3 +46,7 @@ class Tables:
     @property
     def report_routes(self) -> DataFrame:
         return self.read("report_routes")
+
+    @property
+    def extract_workbooks(self) -> DataFrame:
+        return self.read("extract_workbooks")
