@@ -3,18 +3,20 @@
 Patterns find what announces itself (an assignment to ``password``, an access
 key id, a long hexadecimal run). Other keys show only in being random. For those,
 every long token that could be an encoded value goes through three tests in the
-alphabet of its encoding: uniform use of the alphabet, number of runs above and
-below its middle, and correlation of neighbours. Everything is built from Spark's
-own functions.
-
-The tests ask how likely an ordinary word of the same length would look as
-random. Short tokens carry little evidence, so thresholds are set per length
-class such that the expected share of false finds stays below a given rate.
+alphabet of its encoding: how evenly it uses the alphabet, how often it changes
+between letters, case and digits, and whether neighbours follow in order.
+Everything is built from Spark's own functions.
+
+Each test is a likelihood ratio between an ordinary and a random token, so the
+three combine into one p-value that holds at every length: ordinary tokens reach
+a ratio of r with a chance below 1 / r. Thresholds are set per length class such
+that the expected share of false finds stays below a given rate.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import comb, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,24 +28,45 @@ KINDS = ("assign", "access", "hex", "random")
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 
 
+_UPPER, _LOWER, _TEN = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+# Letters per thousand in words and identifiers, rare ones rounded up.
+_USE = dict(zip(_LOWER, (80, 20, 35, 40, 115, 25, 22, 35, 75, 5, 12, 45, 30, 68, 72, 30, 4, 65, 65, 85, 32, 12, 15, 8, 18, 6), strict=True))
+# Chance that an ordinary token goes on with a certain other kind of character.
+_CHANGE = 0.1
+# One ordinary token in 2 ** 10 is a series or repeats few characters.
+_RARE = 10
+# Halvings between the bound 1 / r, for three explanations together, and the tail
+# itself, which is smaller as random tokens of 20 characters spread over many ratios.
+_TAIL = 1
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """``words`` is how far ordinary text in this alphabet is from uniform use:
-    k times the sum of squared letter frequencies, less one."""
-
     name: str
     form: str
     alphabet: str
-    words: float
+
+    @property
+    def kinds(self) -> list[str]:
+        """The upper-case letters, lower-case letters, digits and signs it has."""
+        kinds = ("".join(c for c in self.alphabet if c in kind) for kind in (_UPPER, _LOWER, _TEN, "+/"))
+        return [k for k in kinds if k]
+
+    @property
+    def surprise(self) -> list[float]:
+        """Per character, in halvings, how much rarer it is in ordinary than in random tokens."""
+        kind = {c: k for k in self.kinds for c in k}
+        use = {c: _USE.get(c.lower(), 1) for c in self.alphabet}
+        return [log2(sum(use[x] for x in kind[c]) / use[c] / len(self.alphabet)) for c in self.alphabet]
 
 
-_UPPER, _LOWER, _TEN = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # A token belongs to the first encoding whose form it has. Each form asks for the
 # digits or mixed case that a random value of 20 characters all but surely has.
 ENCODINGS = (
-    Encoding("hex", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$|^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", _TEN + "abcdef", 1.2),
-    Encoding("base32", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", _UPPER + "234567", 1.0),
-    Encoding("base64", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$", _UPPER + _LOWER + _TEN + "+/", 2.5),
+    Encoding("hex", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$|^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", _TEN + "abcdef"),
+    Encoding("base32", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$|^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+=*$", _LOWER + "234567"),
+    Encoding("base36", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$|^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", _TEN + _LOWER),
+    Encoding("base64", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$", _UPPER + _LOWER + _TEN + "+/"),
 )
 
 
@@ -71,39 +94,32 @@ def _spans(text: Column, pattern: str, kind: str, keep) -> Column:
         F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>"))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def _tested(token: Column) -> Column:
-    """Length class and the chance that ordinary text of this length looks as
-    random, as a whole number of halvings (0 to 63); null for no known encoding."""
+    """Length class and the chance that an ordinary token looks as random, as a
+    whole number of halvings (0 to 63); null for no known encoding."""
     def of(e: Encoding) -> Column:
         body = F.rtrim(token, F.lit("="))
-        body = F.lower(body) if e.name == "hex" else F.translate(body, "-_", "+/")
-        k, n = len(e.alphabet), F.length(body).cast("double")
-        squares = F.aggregate(F.split(F.lit(e.alphabet), ""), F.lit(0.0),
-                              lambda acc, c: acc + F.pow(n - F.length(F.replace(body, c, F.lit(""))), F.lit(2.0)))
-        uniform = k * squares / n - n  # chi-squared with k - 1 degrees for random values
-        # For ordinary text that statistic is n * words higher, with a wider spread.
-        shift = n * e.words
-        z_uniform = (uniform - (k - 1) - shift) / F.sqrt(2 * (k - 1) + 4 * shift)
-        halves = F.translate(body, e.alphabet, "0" * (k // 2) + "1" * (k // 2))
-        ones = F.length(F.replace(halves, F.lit("0"), F.lit(""))).cast("double")
-        turns = (F.length(halves) * 2 - F.length(F.replace(halves, F.lit("01"), F.lit("")))
-                 - F.length(F.replace(halves, F.lit("10"), F.lit("")))) / 2
-        expected = 2 * ones * (n - ones) / n
-        z_runs = F.coalesce(F.try_divide((turns - expected) * F.sqrt(n - 1), expected), F.lit(9.0))
-        places = F.transform(F.split(body, ""), lambda c: F.instr(F.lit(e.alphabet), c).cast("double") - (k + 1) / 2)
-        pairs = F.zip_with(places, F.slice(places, 2, F.greatest(F.size(places) - 1, F.lit(1))), lambda x, y: x * F.coalesce(y, F.lit(0.0)))
-        z_serial = F.try_divide(_total(pairs), _total(F.transform(places, lambda x: x * x))) * F.sqrt(n)
-        # A token that fails a test of order at three deviations is no random value.
-        ordered = (F.abs(z_runs) > 3) | (F.abs(z_serial) > 3)
-        # Upper bound of the normal tail below z, in halvings.
-        z = F.least(z_uniform, F.lit(0.0))
-        halvings = F.when(ordered, 0).otherwise(F.floor(z * z / 2 / F.lit(0.6931)))
+        body = F.translate(body, "-_", "+/") if e.name == "base64" else F.lower(body)
+        k, n = len(e.alphabet), F.length(body)
+        places = F.transform(F.split(body, ""), lambda c: F.instr(F.lit(e.alphabet), c))
+        # Words: common letters, and few changes of kind. A capital starts a word
+        # or stands among others, which halves the chance of either.
+        surprise = F.array(*map(F.lit, e.surprise))
+        letters = F.aggregate(places, F.lit(0.0), lambda acc, p: acc + F.get(surprise, p - 1))
+        changes = F.regexp_count(body, F.lit(r"(?<=[a-z])(?![a-z]|$)|(?<=[A-Z])(?![A-Za-z]|$)|(?<=[0-9])(?![0-9]|$)|(?<=[+/])(?![+/]|$)"))
+        capitals = F.regexp_count(body, F.lit("(?<=[A-Z])(?=[A-Za-z])"))
+        words = letters + capitals - changes * log2(_CHANGE) - (n - 1 - changes) * log2(1 - _CHANGE * (len(e.kinds) - 1))
+        # Series: three neighbours in four are equal or next to each other in the alphabet.
+        steps = F.zip_with(places, F.slice(places, 2, F.greatest(n - 1, F.lit(1))), lambda x, y: F.abs(x - y) <= 1)
+        near = F.size(F.filter(steps, lambda close: close))
+        series = 2 * (n - 1 - near) - near * log2((k + 1) / 4)
+        # Repeats: any choice of at most half the alphabet, used evenly.
+        used = F.size(F.array_distinct(places))
+        choices = F.array(*[F.lit(log2(comb(k, d) * k / 2)) for d in range(1, k // 2 + 1)])
+        repeats = n * F.log2(used / k) + F.get(choices, used - 1)
+        halvings = F.floor(F.least(words, series + _RARE, repeats + _RARE) + _TAIL)  # least skips null
         return F.struct(F.floor(F.log2(n)).cast("int").alias("length_class"),
-                        F.least(halvings, F.lit(63)).cast("int").alias("halvings"))
+                        F.greatest(F.lit(0), F.least(halvings, F.lit(63))).cast("int").alias("halvings"))
 
     result = F.lit(None).cast("struct<length_class:int,halvings:int>")
     for e in reversed(ENCODINGS):
