@@ -12,11 +12,17 @@ fragments whose minimiser also occurs in another document follow as text.
 Equal fragments are one entry from the start: once per block of documents before
 the shuffle, and once per bucket after it. So a passage with very many copies
 costs its bucket time in proportion to the blocks, and memory only once.
+
+A common phrase with other text around it in each document gives one minimiser
+more different fragments than a bucket holds. Those are cut into single windows,
+which spread over all buckets by a hash of the whole window.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -140,12 +146,14 @@ def _texts(row: dict) -> list[bytes]:
 
 
 def without_repeats(docs: DataFrame, cut: Callable[[list[bytes]], Fragments], units: Callable[[bytes], int],
+                    windows: Callable[[bytes], list[bytes]],
                     compare: Callable[[list[tuple[bytes, int]]], Iterator[tuple[int, int, int]]],
                     finish: Callable[[bytes, list[tuple[int, int]]], tuple], added: str) -> DataFrame:
     """Treat parts of texts whose windows also start in a document with a smaller id.
 
     - ``cut`` splits texts into fragments;
     - ``units(fragment)`` is a fragment's length in the units of starts and ends;
+    - ``windows(fragment)`` lists a fragment's windows, each a fragment itself;
     - ``compare([(fragment, doc_id), ...])`` yields (fragment number, start, end)
       of the parts that fragments with smaller ids also hold;
     - ``finish(text, ranges)`` gives the values of the columns ``added`` from a
@@ -156,7 +164,8 @@ def without_repeats(docs: DataFrame, cut: Callable[[list[bytes]], Fragments], un
     new = [c.split()[0] for c in added.split(", ")]
     keep = [f for f in docs.schema.fields if f.name != "text" and f.name not in new]
     blocks = stage(_blocks(docs, keep), "blocks")
-    size = blocks.agg(F.sum("size")).first()[0] or 0
+    size, n_blocks = blocks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    most = BUCKET_BYTES
     key_buckets, buckets = 1 + size // KEY_BUCKET_BYTES, 1 + size // BUCKET_BYTES
 
     def fragments_of(row: dict) -> tuple[list[int | None], Fragments]:
@@ -172,42 +181,72 @@ def without_repeats(docs: DataFrame, cut: Callable[[list[bytes]], Fragments], un
             keys, owners = found.keys[order], documents[found.texts][order]
             same, change = np.zeros((2, len(keys)), bool)
             same[1:], change[1:] = keys[1:] == keys[:-1], owners[1:] != owners[:-1]
+            large = large_keys(found, order, np.flatnonzero(~same))
             keys = np.concatenate((keys[~same], np.unique(keys[same & change])))
             for bucket, local in _split(keys, key_buckets):
-                yield bucket, r["block"], _compress(np.diff(np.sort(local), prepend=np.uint32(0)))
+                yield bucket, r["block"], _compress(np.diff(np.sort(local), prepend=np.uint32(0))), large.get(bucket, [])
+
+    def large_keys(found: Fragments, order: np.ndarray, first: np.ndarray) -> dict[int, list[dict[str, int]]]:
+        """Per bucket the keys with more than a block's share of ``most`` bytes in
+        different fragments, and those bytes. What all blocks leave out of one key
+        is less than ``most``."""
+        large: dict[int, list[dict[str, int]]] = {}
+        sizes = np.add.reduceat((found.ends - found.begins)[order], first) if len(first) else first
+        stops = np.append(first[1:], len(order))
+        for i in np.flatnonzero(sizes * n_blocks > most).tolist():
+            own = order[first[i]:stops[i]]
+            different = {found.buffer[a:b] for a, b in zip(found.begins[own].tolist(), found.ends[own].tolist(), strict=True)}
+            if (total := sum(map(len, different))) * n_blocks > most:
+                key = found.keys[own[:1]]
+                large.setdefault(int(key[0]) % key_buckets, []).append({"key": int(_local(key, key_buckets)[0]), "bytes": total})
+        return large
 
     def meet_keys(source: Iterator[dict]) -> Iterable[tuple]:
         for bucket, rows in _runs(source, "bucket"):
-            parts = [(r["block"], np.cumsum(np.frombuffer(_decompress(r["keys"]), "<u4"), dtype="<u4")) for r in rows]
+            parts, totals = [], Counter()
+            for r in rows:
+                parts.append((r["block"], np.cumsum(np.frombuffer(_decompress(r["keys"]), "<u4"), dtype="<u4")))
+                for entry in r["large"]:
+                    totals[entry["key"]] += entry["bytes"]
+            spread = np.array([key for key, total in totals.items() if total > most], "<u4")
             values = np.sort(np.concatenate([k for _, k in parts]))
             common = values[1:][values[1:] == values[:-1]]
             for block, keys in parts if len(common) else ():
                 near = np.minimum(np.searchsorted(common, keys), len(common) - 1)
                 if len(shared := np.unique(keys[common[near] == keys])):
-                    yield block, bucket, _compress(np.diff(shared, prepend=np.uint32(0)))
+                    yield block, bucket, _compress(np.diff(shared, prepend=np.uint32(0))), np.intersect1d(shared, spread).tolist()
 
     def send(source: Iterator[dict]) -> Iterable[tuple]:
         for r in source:
             if not r["shared"]:
                 continue
             ids, found = fragments_of(r)
-            wanted = np.zeros(len(found.keys), bool)
+            wanted, spread = np.zeros((2, len(found.keys)), bool)
             place, local = found.keys % np.uint64(key_buckets), _local(found.keys, key_buckets)
             for entry in r["shared"]:
                 mine = np.flatnonzero(place == entry["bucket"])
                 wanted[mine] = np.isin(local[mine], np.cumsum(np.frombuffer(_decompress(entry["keys"]), "<u4"), dtype="<u4"))
-            found = Fragments(*(a[wanted] for a in found[:5]), found.buffer)
+                if entry["spread"]:
+                    spread[mine] = np.isin(local[mine], entry["spread"])
             packets: dict[int, dict[bytes, list[int]]] = {}
-            for text, start, bucket, key, a, b in zip(
-                    found.texts.tolist(), found.starts.tolist(), (found.keys % np.uint64(buckets)).tolist(),
-                    _local(found.keys, buckets).tolist(), found.begins.tolist(), found.ends.tolist(), strict=True):
+
+            def add(bucket: int, key: int, fragment: bytes, text: int, start: int) -> None:
                 packet = packets.setdefault(bucket, {})
-                fragment = found.buffer[a:b]
                 places = packet.get(fragment)
                 if places is None:
                     packet[fragment] = [key, text, start]
                 else:
                     places += (text, start)
+
+            whole = Fragments(*(a[wanted & ~spread] for a in found[:5]), found.buffer)
+            for text, start, bucket, key, a, b in zip(
+                    whole.texts.tolist(), whole.starts.tolist(), (whole.keys % np.uint64(buckets)).tolist(),
+                    _local(whole.keys, buckets).tolist(), whole.begins.tolist(), whole.ends.tolist(), strict=True):
+                add(bucket, key, found.buffer[a:b], text, start)
+            for i in np.flatnonzero(wanted & spread).tolist():
+                for offset, window in enumerate(windows(found.buffer[found.begins[i]:found.ends[i]])):
+                    number = int.from_bytes(blake2b(window, digest_size=8).digest())
+                    add(number % buckets, number // buckets & 0xFFFFFFFF, window, int(found.texts[i]), int(found.starts[i]) + offset)
             while packets:
                 bucket, packet = packets.popitem()
                 rows = sorted({t for places in packet.values() for t in places[1::2]})
@@ -253,9 +292,10 @@ def without_repeats(docs: DataFrame, cut: Callable[[list[bytes]], Fragments], un
             for i, (other, text) in enumerate(zip(r["others"], _texts(r), strict=True)):
                 yield (*(other[f.name] for f in keep), *finish(text, merged(ranges.get(i, []))))
 
-    keys = map_rows(blocks, send_keys, "bucket int, block bigint, keys binary")
-    shared = map_rows(keys.repartition("bucket").sortWithinPartitions("bucket"), meet_keys, "block bigint, bucket int, keys binary")
-    wanted = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "keys")).alias("shared"))
+    keys = map_rows(blocks, send_keys, "bucket int, block bigint, keys binary, large array<struct<key: bigint, bytes: bigint>>")
+    shared = map_rows(keys.repartition("bucket").sortWithinPartitions("bucket"), meet_keys,
+                      "block bigint, bucket int, keys binary, spread array<bigint>")
+    wanted = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "keys", "spread")).alias("shared"))
     # Both joins keep all blocks, so that Spark shuffles the blocks once for the two.
     sent = map_rows(blocks.join(wanted, "block", "left"), send,
                     "bucket int, block bigint, rows array<int>, ids array<bigint>, fragments binary")

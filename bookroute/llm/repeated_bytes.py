@@ -110,5 +110,6 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = 50) -> DataFrame:
         return left, len(text), len(text) - len(left), ranges
 
     return without_repeats(
-        docs, lambda texts: _cut(texts, window_bytes), len, lambda fragments: earlier_copies(fragments, window_bytes),
-        finish, "kept binary, n_bytes bigint, n_removed bigint, spans array<array<int>>")
+        docs, lambda texts: _cut(texts, window_bytes), len,
+        lambda f: [f[i:i + window_bytes] for i in range(len(f) - window_bytes + 1)],
+        lambda fragments: earlier_copies(fragments, window_bytes), finish, "kept binary, n_bytes bigint, n_removed bigint, spans array<array<int>>")

@@ -34,12 +34,16 @@ def _cut(texts: list[bytes], window: int) -> Fragments:
                      places[first], places[last + window] - 1, b" ".join(words))
 
 
+def _windows(fragment: bytes, window: int) -> list[bytes]:
+    words = fragment.split(b" ")
+    return [b" ".join(words[i:i + window]) for i in range(len(words) - window + 1)]
+
+
 def _shared_windows(fragments: list[tuple[bytes, int]], window: int) -> Iterator[tuple[int, int, int]]:
     """Sort all windows with their documents; those after a smaller document's repeat it."""
     entries = []
     for number, (fragment, doc_id) in enumerate(fragments):
-        words = fragment.split(b" ")
-        entries += [(b" ".join(words[i:i + window]), doc_id, number, i) for i in range(len(words) - window + 1)]
+        entries += [(text, doc_id, number, i) for i, text in enumerate(_windows(fragment, window))]
     entries.sort()
     current, earliest = None, None
     for text, doc_id, number, i in entries:
@@ -70,5 +74,5 @@ def remove_repeated_words(docs: DataFrame, window_words: int = 13) -> DataFrame:
         return b" ".join(kept).decode(), len(words), len(words) - len(kept)
 
     return without_repeats(
-        docs, lambda texts: _cut(texts, window_words), lambda f: f.count(b" ") + 1,
+        docs, lambda texts: _cut(texts, window_words), lambda f: f.count(b" ") + 1, lambda f: _windows(f, window_words),
         lambda fragments: _shared_windows(fragments, window_words), finish, "text string, n_words bigint, n_removed bigint")

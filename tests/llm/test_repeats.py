@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from bookroute.llm import passages
+from bookroute.llm import passages, repeated_bytes, repeated_words
 from bookroute.llm.passages import sliding_min
 from bookroute.llm.repeated_bytes import nearest_smaller, remove_repeated_bytes
 from bookroute.llm.repeated_words import remove_repeated_words
@@ -68,6 +68,29 @@ def test_bytes_match_a_search_of_all_strings(docs_of, monkeypatch, small):
         assert {k for s, e in r.spans for k in range(s, e)} == gone[r.doc_id]
 
 
+@pytest.mark.parametrize("module, compare, remove, gram, window", [
+    (repeated_words, "_shared_windows", remove_repeated_words, 5, 13), (repeated_bytes, "earlier_copies", remove_repeated_bytes, 24, 50)])
+def test_a_common_phrase_in_other_text_spreads_over_buckets(docs_of, monkeypatch, module, compare, remove, gram, window):
+    rng = random.Random(5)
+    prose = lambda n: " ".join(f"{rng.randrange(16 ** 4):04x}" for _ in range(n))
+    # The phrase with the lowest hash is the minimiser of every window around it.
+    phrase = min((prose(5) for _ in range(3000)), key=lambda p: int(module._cut([p.encode()], gram).keys[0]))
+    texts = [f"{prose(15)} {phrase} {prose(15)}" for _ in range(400)]
+    texts += texts[:20]
+    original = getattr(module, compare)
+
+    def bounded(fragments, window):
+        assert sum(len(f) for f, _ in fragments) < 16_000
+        return original(fragments, window)
+
+    monkeypatch.setattr(module, compare, bounded)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 8_000)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 8_000)
+    units = [t.encode().split() if gram == 5 else t.encode() for t in texts]
+    gone = brute(dict(enumerate(units)), window)
+    assert {r.doc_id: r.n_removed for r in remove(docs_of(texts)).collect()} == {i: len(g) for i, g in gone.items()}
+
+
 def test_rows_without_or_with_one_id(docs_of):
     text = " ".join(f"w{i}" for i in range(30))
     docs = docs_of([text, text, text, text + " end"], [None, 4, 4, 9])
