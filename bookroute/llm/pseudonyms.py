@@ -18,16 +18,17 @@ ROUNDS = 10
 _CANDIDATES = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
-    r"(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])",
+    r"(?<![\w.+-])(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-]|[2-9]\d\d [2-9]\d\d[ .-])\d{4}(?![\w-])",
     r"(?<![\w.-])\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?![\w-])",
     r"(?<![\w.-])\d{4}([ -])\d{6}\2\d{5}(?![\w-])",
     r"(?<![\w.-])\d{13,19}(?![\w-])",
     r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    r"(?<![\w.-])(?:\d{4}([-/.])\d{2}\3\d{2}|\d{2}([-/.])\d{2}\4\d{4})(?![\w-])",
+    r"(?<![\w.-])(?:\d{4}([-/.])\d{1,2}\3\d{1,2}|\d{1,2}([-/.])\d{1,2}\4\d{4})(?:(?![\w-])|(?=[Tt]\d\d))",
 ])
 # Date formats by the shape of the text; the first that gives a real date counts.
-_DATE_FORMATS = [f"{f}" for s in "-/." for f in (f"yyyy{s}MM{s}dd", f"MM{s}dd{s}yyyy", f"dd{s}MM{s}yyyy")]
+_DATE_FORMATS = [f for m, d in (("MM", "dd"), ("M", "d")) for s in "-/."
+                 for f in (f"yyyy{s}{m}{s}{d}", f"{m}{s}{d}{s}yyyy", f"{d}{s}{m}{s}yyyy")]
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -35,10 +36,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     - card numbers (13 to 19 digits, grouped or not, first digit 3 to 6, right
       check digit): first digit and grouping stay, the check digit is right again;
+      those of 16 digits from 2221 to 2720 stay in that range;
     - US social security numbers in the issued ranges, and stay in them;
     - phone numbers: the last ten digits change, layout and country code stay;
     - IPv4 addresses: another address;
     - dates with a four-digit year: another date of the same century and layout;
+      a time after the date stays;
     - e-mail addresses: the local part becomes a keyed code; the domain stays.
 
     Adds ``n_pseudonyms``, the number of values replaced (replacing a column of
@@ -79,11 +82,13 @@ def _classified(value: Column) -> Column:
     """The value with its digits and its kind, blank where validation fails."""
     digits = _digits(value)
     card = value.rlike(r"^[3-6][0-9 -]{12,}$") & (luhn_sum(digits) % 10 == 0)
+    card2 = (value.rlike(r"^2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)[0-9 -]{12,}$")
+             & (F.length(digits) == 16) & (luhn_sum(digits) % 10 == 0))
     ssn = value.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}$")
     ip = value.rlike(r"^(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?!$)|$)){4}$")
-    phone = value.rlike(r"^(?:\+|\(\d{3}\)|\d{3}[.-]\d{3}[.-]\d{4}$)") & F.length(digits).between(10, 15)
-    date = value.rlike(r"^(?:\d{4}[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.]\d{4})$") & _date(value).isNotNull()
-    kind = (F.when(value.contains("@"), "email").when(ssn, "ssn").when(card, "card").when(ip, "ip")
+    phone = value.rlike(r"^(?:\+|\(\d{3}\)|\d{3}[ .-]\d{3}[ .-]\d{4}$)") & F.length(digits).between(10, 15)
+    date = value.rlike(r"^(?:\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4})$") & _date(value).isNotNull()
+    kind = (F.when(value.contains("@"), "email").when(ssn, "ssn").when(card, "card").when(card2, "card2").when(ip, "ip")
             .when(phone, "phone").when(date, "date").otherwise(""))
     return F.struct(value.alias("value"), digits.alias("digits"), kind.alias("kind"))
 
@@ -114,7 +119,8 @@ def _split(v: Column) -> Column:
     date = pair(F.floor(F.datediff(day, first_day) / b), F.datediff(day, first_day) % b, F.when(leap, 75).otherwise(92), b)
     number = pair(F.substr(payload, F.lit(1), half), F.substr(payload, half + 1),
                   F.pow(F.lit(10), half), F.pow(F.lit(10), F.length(payload) - half))
-    parts = F.when(kind == "ssn", ssn).when(kind == "ip", ip).when(kind == "date", date).when(kind.isin("card", "phone"), number)
+    card2 = pair(F.left(digits, F.lit(4)).cast("bigint") - 2221, F.substr(digits, F.lit(5), F.lit(11)), F.lit(500), F.lit(10 ** 11))
+    parts = F.when(kind == "ssn", ssn).when(kind == "card2", card2).when(kind == "ip", ip).when(kind == "date", date).when(kind.isin("card", "phone"), number)
     return F.struct(v["value"].alias("value"), digits.alias("digits"), kind.alias("kind"), parts.alias("parts"),
                     F.when(kind == "date", first_day).alias("first_day"))
 
@@ -147,14 +153,15 @@ def _written(v: Column, key: str) -> Column:
     """The moved pair in the layout of the original value."""
     value, digits, kind, left, right = v["value"], v["digits"], v["kind"], v["moved"]["left"], v["moved"]["right"]
     number = F.concat(_padded(left, v["parts"]["a"]), _padded(right, v["parts"]["b"]))
-    payload = F.concat(F.left(digits, F.lit(1)), number)
+    payload = F.when(kind == "card2", F.concat((left + 2221).cast("string"), F.lpad(right.cast("string"), 11, "0"))).otherwise(
+        F.concat(F.left(digits, F.lit(1)), number))
     check = (10 - luhn_sum(F.concat(payload, F.lit("0"))) % 10) % 10
     area = left + 1 + F.when(left >= 665, 1).otherwise(0)
     ssn = F.concat(F.lpad(area.cast("string"), 3, "0"), F.lpad((F.floor(right / 9999) + 1).cast("string"), 2, "0"),
                    F.lpad((right % 9999 + 1).cast("string"), 4, "0"))
     day = F.date_add(v["first_day"], (left * v["parts"]["b"] + right).cast("int"))
     ip = F.concat_ws(".", *[x.cast("bigint").cast("string") for x in (F.floor(left / 256), left % 256, F.floor(right / 256), right % 256)])
-    renewed = (F.when(kind == "card", F.concat(payload, check.cast("string"))).when(kind == "ssn", ssn)
+    renewed = (F.when(kind.isin("card", "card2"), F.concat(payload, check.cast("string"))).when(kind == "ssn", ssn)
                .when(kind == "phone", F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), number)))
     filled = F.array_join(F.zip_with(F.split(value, "[0-9]", -1), F.split(renewed, ""),
                                      lambda s, d: F.concat(s, F.coalesce(d, F.lit("")))), "")

@@ -26,6 +26,8 @@ def test_each_kind_keeps_its_format(docs_of):
         "123-45-6789": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", "+1 (212) 555-0100": r"\+1 \(\d{3}\) \d{3}-\d{4}",
         "212-555-0100": r"\d{3}-\d{3}-\d{4}", "192.0.2.17": r"\d+(\.\d+){3}", "1984-02-29": r"19\d\d-\d\d-\d\d",
         "31.12.2024": r"\d\d\.\d\d\.20\d\d", "02/28/1990": r"\d\d/\d\d/19\d\d", "Jane.Doe@example.com": r"u[0-9a-f]{16}@example\.com",
+        "2223 0031 2200 3222": r"2(22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720) \d{4} \d{4} \d{4}", "212 555 0100": r"\d{3} \d{3} \d{4}",
+        "2024-05-01T10:30": r"20\d\d-\d\d-\d\dT10:30", "2024-5-1": r"20\d\d-\d\d?-\d\d?", "3/7/1999": r"\d\d?/\d\d?/19\d\d",
     }
     docs = docs_of([f"é {v}, end {v}." for v in values])
     rows = pseudonymise(docs, "k1").orderBy("doc_id").collect()
@@ -33,7 +35,7 @@ def test_each_kind_keeps_its_format(docs_of):
         first, second = re.fullmatch(r"é (.*), end (.*)\.", row.text).groups()
         assert first == second != value and re.fullmatch(form, first), (value, first)
         assert row.n_pseudonyms == 2 and row.source == "web"
-        if value[0] in "43" and len(re.sub(r"\D", "", value)) > 13:
+        if value[0] in "432" and len(re.sub(r"\D", "", value)) > 13:
             assert luhn_ok(first)
     assert texts_of(pseudonymise(docs, "k2")) != [r.text for r in rows]
 
