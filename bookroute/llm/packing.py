@@ -158,7 +158,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens
     tokens = stage(map_rows(docs.select("doc_id", "source", F.col("text")), tokenise,
                             "doc_id bigint, source string, task int, before bigint, n bigint, ids binary"), "packing")
     parts = tokens.groupBy("source", "task").agg(F.sum("n").alias("n"))
-    queues = _queues(parts)
+    queues = _queues(parts, list(shares or ()))
     plan = _plan(queues, max_tokens, shares)
     named = {q["source"]: i for i, q in enumerate(queues) if not q["rest"]}
     numbers = docs.sparkSession.createDataFrame(
@@ -185,10 +185,11 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens
                                  "sequence_id bigint, offset bigint")
 
 
-def _queues(parts: DataFrame) -> list[dict]:
-    """The largest sources and their tokens; the others' sum as the last entry."""
+def _queues(parts: DataFrame, named: list[str]) -> list[dict]:
+    """The named and the largest sources and their tokens; the others' sum as the last entry."""
     sizes = parts.groupBy("source").agg(F.sum("n").alias("n"))
-    top = sizes.orderBy(F.desc("n"), F.asc_nulls_first("source")).limit(MAX_QUEUES).collect()
+    first = F.coalesce(F.col("source").isin(named), F.lit(False))
+    top = sizes.orderBy(first.desc(), F.desc("n"), F.asc_nulls_first("source")).limit(MAX_QUEUES + len(named)).collect()
     rest = (sizes.agg(F.sum("n")).first()[0] or 0) - sum(r["n"] for r in top)
     return [{"source": r["source"], "n": r["n"], "rest": False} for r in top] + [{"source": None, "n": rest, "rest": True}]
 

@@ -90,5 +90,11 @@ def test_given_shares_hold_until_a_queue_is_empty(spark):
 
 
 @needs_tokenizer
+def test_a_small_source_with_a_share_has_its_own_queue(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    sizes = spark.createDataFrame([("a", 90), ("b", 50), ("c", 40), ("small", 1), (None, 3)], "source string, n bigint")
+    assert [(q["source"], q["n"]) for q in packing._queues(sizes, ["small"])] == [("small", 1), ("a", 90), (None, 93)]
+
+
 def test_empty_table(docs_of):
     assert pack_sequences(docs_of([]), TOKENIZER, 2).collect() == []
