@@ -6,6 +6,7 @@ Each function takes the session and a folder with the tables (``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from bookroute.llm.secrets import KINDS, find_secrets
 from bookroute.llm.simhash import near_duplicate_groups
 from bookroute.llm.tables import read_table
 from bookroute.llm.toxicity import score_toxicity, train_toxicity
+from bookroute.llm.vector_codes import compress_vectors
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -117,3 +119,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's code and error, the error of all embeddings with its label,
+    and a checksum of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, tables_dir, "embeddings"), keep=("label",))
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
