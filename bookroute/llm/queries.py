@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookroute.llm.bin_packing import pack_documents
 from bookroute.llm.contamination import find_contamination
 from bookroute.llm.neighbours import nearest_neighbours
 from bookroute.llm.packing import pack_sequences
@@ -22,18 +23,21 @@ from bookroute.llm.repeated_words import remove_repeated_words
 from bookroute.llm.secrets import KINDS, find_secrets
 from bookroute.llm.simhash import near_duplicate_groups
 from bookroute.llm.tables import read_table
+from bookroute.llm.token_links import count_pairs, index_links, score_documents
 from bookroute.llm.toxicity import score_toxicity, train_toxicity
 from bookroute.llm.vector_codes import compress_vectors
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +134,18 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies' tokens line up in each document, and how typical that is."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    index = index_links(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_FILE), tokenizer_path(PIECE_FILE), digest)
+    return score_documents(index, count_pairs(index)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in sequences that cut only long documents."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_FILE), END_ID)
+    return pieces.select("doc_id", "piece", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
