@@ -11,6 +11,7 @@ Every task packs its own documents and nothing moves between tasks.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookroute.llm.spaced_words import spaced_words
+from bookroute.llm.spaced_words import ByteVocabulary, spaced_words
 from bookroute.llm.tables import map_rows
 
 OPEN_SEQUENCES = 1 << 14
@@ -31,9 +32,7 @@ class ByteTokenizer:
     """Encodes text with a byte-level vocabulary and remembers the words seen."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        self._vocabulary = ByteVocabulary(path)
         self._known: dict[str, bytes] = {}
         self._held = 0
 
@@ -44,14 +43,13 @@ class ByteTokenizer:
         if len(known) > REMEMBERED_WORDS or self._held > REMEMBERED_CHARACTERS:
             known.clear()
             self._held = 0
-        new = list(set(words).difference(known))
-        for word, ids in zip(new, self._encode([" " + w for w in new]), strict=True):
-            known[word] = ids
+        for word in set(words).difference(known):
+            known[word] = self._ids(" " + word)
             self._held += len(word)
-        return b"".join([*self._encode([first]), *[known[w] for w in words]])
+        return b"".join([self._ids(first), *[known[w] for w in words]])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, word: str) -> bytes:
+        return array("I", self._vocabulary.encode(word, special=True)).tobytes()
 
 
 @lru_cache(1)
