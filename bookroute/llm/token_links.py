@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookroute.llm.spaced_words import spaced_words
+from bookroute.llm.spaced_words import ByteVocabulary, spaced_words
 from bookroute.llm.tables import map_rows, stage
 
 # Documents of a block (their places fit 16 bits) and postings that end one early.
@@ -46,15 +46,10 @@ class WordAligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
-        from tokenizers import Tokenizer, decoders
 
-        self._a = Tokenizer.from_file(byte_file)
-        self._a.encode_special_tokens = True
+        self._a = ByteVocabulary(byte_file)
+        self._a_bytes = self._a.token_bytes
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        signs = {chr(256 + i): b for i, b in enumerate(b for b in range(256) if not _visible(b))}
-        signs |= {chr(b): b for b in range(256) if _visible(b)}
-        self._a_bytes = {i: bytes(signs[c] for c in t) if set(t) <= signs.keys() else t.encode()
-                         for t, i in self._a.get_vocab(with_added_tokens=True).items()}
         self._b_bytes = [_piece_bytes(self._b, i) for i in range(self._b.get_piece_size())]
         self._space = self._b.piece_to_id("▁")
         self.forget()
@@ -77,9 +72,8 @@ class WordAligner:
         known = self.known
         new = list(set(words).difference(known))
         if new:
-            a_tokens = self._a.encode_batch([" " + w for w in new], add_special_tokens=False)
-            for word, a, b in zip(new, a_tokens, self._b.encode(new, num_threads=1), strict=True):
-                self._learn(word, a.ids, b if word else [self._space])
+            for word, b in zip(new, self._b.encode(new, num_threads=1), strict=True):
+                self._learn(word, self._a.encode(" " + word), b if word else [self._space])
         numbers = [known[w] for w in words]
         return [] if -1 in numbers else numbers
 
@@ -88,29 +82,29 @@ class WordAligner:
         if not b"".join(a_parts) == b"".join(b_parts) == b" " + word.encode():
             self.known[word] = -1
             return
-        links: Counter[int] = Counter()
-        texts, n_links = [], 0
+        texts, pairs, times, n_links = [], [], [], 0
         for a, b in _groups(a_ids, list(map(len, a_parts)), b_ids, list(map(len, b_parts))):
+            if len(a) == len(b) == 1:
+                texts.append(f"{a[0]}|{b[0]}")
+                pairs.append(a[0] << 23 | b[0])
+                times.append(1)
+                n_links += 1
+                continue
             texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
             n_links += len(a) * len(b)
-            b_times = Counter(b)
-            for i, n in Counter(a).items():
-                for j, m in b_times.items():
-                    links[i << 23 | j] += n * m
+            # Counted first, as a long group may repeat few tokens.
+            a_times, b_times = Counter(a).items(), Counter(b).items()
+            pairs += [i << 23 | j for i, _ in a_times for j, _ in b_times]
+            times += [n * m for _, n in a_times for _, m in b_times]
         self.known[word] = len(self.groups)
         self.held += len(word)
         self.groups.append(";".join(texts))
         self.sizes.extend((len(a_ids), len(b_ids), len(texts), n_links))
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
+        self.pairs.extend(pairs)
+        self.times.extend(times)
         self.first.append(len(self.pairs))
 
 
-def _visible(b: int) -> bool:
-    """Whether byte-level vocabularies write a byte as the Latin-1 character it is."""
-    return 33 <= b < 127 or 161 <= b < 173 or 174 <= b
-
-
 def _piece_bytes(model, i: int) -> bytes:
     piece = model.id_to_piece(i)
     return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
