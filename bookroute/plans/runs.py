@@ -3,8 +3,8 @@
 A daily run processes one run's extracts against the stored ledger and
 writes, in this order: the raw archive, the three reports per (branch,
 period), the filter funnel and route counts, the delivery outbox, the
-status snapshot, the run's audit row, and last its new ledger keys. Every
-write replaces only that run's folders, and the run reads only ledger keys
+status snapshot, the run's audit row, its new ledger keys, and last its entry
+in the journal of finished runs. Every write replaces only that run's folders, and the run reads only ledger keys
 of earlier runs, so a rerun after a stop anywhere reaches the same tables.
 """
 
@@ -32,7 +32,7 @@ from bookroute.sources.workbooks import parse_workbooks
 log = logging.getLogger(__name__)
 
 # The writes of a daily run, in order.
-RUN_STEPS = ("archive", "reports", "counts", "outbox", "snapshot", "state", "audit", "ledger")
+RUN_STEPS = ("archive", "reports", "counts", "outbox", "snapshot", "state", "audit", "ledger", "journal")
 
 
 class RunStopped(RuntimeError):
@@ -180,6 +180,8 @@ def daily_run(ctx: Context, store: Store, run_id: int, stop_after: str | None =
 
     store.commit_ledger(keys, run_id)
     step_done("ledger")
+    store.finish_runs([run_id])
+    step_done("journal")
     return rows
 
 
@@ -209,7 +211,7 @@ def process_run(spark: SparkSession, tables_dir: str, store_dir: str, run_id: in
     its own extracts and the ledger months they cover."""
     ctx = Context(spark, tables_dir)
     store = Store(spark, store_dir)
-    if not store.exists("ledger"):
+    if not store.has_ledger():
         import_legacy_keys(ctx, store)
     return daily_run(ctx, store, run_id)
 
@@ -244,17 +246,19 @@ def retry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_run(ctx, store, r)
 
 
-def backfill(ctx: Context, store: Store) -> DataFrame:
-    """Process every counted extract in run order as one set-based job; write
-    each route's reports for all runs at once, then the ledger. Returns the
-    report rows as staged on storage."""
-    kept = ctx.routed(passing_only=True).where("outcome = 'kept'")
+def backfill(ctx: Context, store: Store, files: DataFrame | None = None) -> DataFrame:
+    """Process every counted extract (of ``files``, if given) in run order as one
+    set-based job; write each route's reports for all runs at once, then the ledger
+    and the journal. Returns the report rows as staged on storage."""
+    reports = (ctx.files if files is None else files).where("counted")
+    conformed = None if files is None else ctx.conformed(files=reports)
+    kept = ctx.routed(conformed=conformed, passing_only=True).where("outcome = 'kept'")
     routed = store.stage(kept.drop("landed_at", "run_date"), "backfill")
     rows = route_rows(routed)
-    reports = ctx.files.where("counted")
     for route in REPORT_ROUTES:
         store.write_runs(f"reports/{route}", with_headers(stored_report(rows, route), reports), fresh=True)
     seed_ledger(ctx, store, judged=routed)
+    store.finish_runs([r.run_id for r in reports.select("run_id").distinct().collect()])
     return rows
 
 

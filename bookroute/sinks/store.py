@@ -8,6 +8,7 @@ Layout, one folder per table:
 - ``funnel/``, ``route_counts/``, ``outbox/``, ``run_audit/``,
   ``header_problems/``, ``booking_state/``: per-run folders ``run_id=<r>/``.
 - ``archive/run_id=<r>/period=<p>/``: raw rows of every landed extract.
+- ``journal/run_id=<r>/``: an entry per run whose outputs are complete.
 - ``snapshot/run_date=<d>/``, ``snapshot_index/run_date=<d>/``: the status
   snapshots published for a date and the branches they were published for.
 - ``ledger/base-<v>/period=<p>/`` and ``ledger/runs-<v>/run_id=<r>/period=<p>/``:
@@ -61,12 +62,12 @@ class Store:
         no run_id column). An empty ``df`` still leaves its schema on storage."""
         df.drop("run_id").write.mode("overwrite").parquet(self.path(table, f"run_id={run_id}"))
 
-    def write_runs(self, table: str, df: DataFrame, fresh: bool = False) -> None:
-        """Write many runs at once, replacing the folders of the runs present
-        (or, with ``fresh``, the whole table, as a backfill of every run does)."""
+    def write_runs(self, table: str, df: DataFrame, fresh: bool = False, by: tuple[str, ...] = ("run_id",)) -> None:
+        """Write many runs at once, replacing the folders (of columns ``by``) present
+        in ``df`` (or, with ``fresh``, the whole table, as a backfill of every run does)."""
         # Rebalancing by run gives few files per run folder; adaptive
         # execution splits a large run over several tasks.
-        writer = df.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id")
+        writer = df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
         if not fresh:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
@@ -77,8 +78,24 @@ class Store:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table))
 
+    # --- journal --------------------------------------------------------------
+
+    def finished_runs(self) -> set[int]:
+        """The runs whose outputs are complete."""
+        names = _folder_names(self.spark, self.path("journal"))
+        return {int(n.removeprefix("run_id=")) for n in names if n.startswith("run_id=")}
+
+    def finish_runs(self, run_ids: list[int]) -> None:
+        """Record runs as complete, the last write of each."""
+        entries = self.spark.createDataFrame([(r,) for r in run_ids], "run_id long")
+        self.write_runs("journal", entries.withColumn("finished_at", F.current_timestamp()))
+
     # --- ledger ---------------------------------------------------------------
 
+    def has_ledger(self) -> bool:
+        """Whether a ledger was ever written to the end; a stopped import is none."""
+        return self._ledger_version() > 0
+
     def _ledger_version(self) -> int:
         """The newest version whose base was written to the end (0 if none). The
         success marker, which a write leaves last, is what switches versions."""
@@ -139,6 +156,15 @@ class Store:
             .parquet(self.path("ledger", f"runs-{self._ledger_version()}"))
         )
 
+    def replace_runs(self, keys: DataFrame, run_ids: list[int]) -> None:
+        """Make ``keys`` the keys that the runs ``run_ids`` added. Runs that a stopped
+        attempt committed before are replaced one by one, the others written together."""
+        names = _folder_names(self.spark, self.path("ledger", f"runs-{self._ledger_version()}"))
+        again = [r for r in run_ids if f"run_id={r}" in names]
+        for run_id in again:
+            self.commit_ledger(keys.where(F.col("run_id") == run_id), run_id)
+        self.commit_runs(keys.where(~F.col("run_id").isin(again)))
+
     def compact_ledger(self) -> DataFrame:
         """Merge the runs' pieces into one set of files per month, rows unchanged."""
         self.write_ledger(self.ledger())
