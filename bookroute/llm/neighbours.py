@@ -38,31 +38,46 @@ class CollisionIndex:
         turns = [np.linalg.qr(rng.normal(size=(dims, dims)))[0] for _ in range(-(-PROJECTIONS // dims))]
         self.directions = np.concatenate(turns, axis=1)[:, :PROJECTIONS] * math.sqrt(dims)
         values = (units @ self.directions).T
-        self.order = np.argsort(values, axis=1).astype(np.int32)
-        self.values = np.take_along_axis(values, self.order.astype(np.int64), axis=1)
+        order = np.argsort(values, axis=1)
+        # All tables as one sorted array: each stands apart from the one before.
+        self.apart = np.arange(len(values)) * (4 * np.abs(values).max() + 8)
+        self.values = (np.take_along_axis(values, order, axis=1) + self.apart[:, None]).ravel()
+        # Each vector's place in every table: it lies in a window if its place does.
+        self.places = np.empty(order.shape, np.uint16 if len(units) < 1 << 16 else np.uint32)
+        np.put_along_axis(self.places, order, np.arange(len(units), dtype=self.places.dtype)[None], axis=1)
+        self._above, self._inside = np.empty_like(self.places), np.empty(order.shape, bool)
+        self.radius = 0.2
 
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Numbers of the vectors to verify, the ``k`` nearest most likely among them."""
-        n = len(self.units)
+        """Numbers of the vectors to verify, the ``k`` nearest most likely among them.
+
+        Begins a step below the radius that the query before needed."""
         centre = query @ self.directions
-        low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
-        counts = np.zeros(n, np.int64)
-        checked = np.zeros(n, bool)
-        distances = np.full(n, np.inf)
-        radius = 0.2
+        checked = np.zeros(len(self.units), bool)
+        distances = np.full(len(self.units), np.inf)
+        radius = max(self.radius / WIDENING, 0.2)
         while radius < 2:
-            wider_low = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre - radius)])
-            wider_high = np.array([np.searchsorted(v, c, "right") for v, c in zip(self.values, centre + radius)])
-            new = [o[a:b] for o, a, b in zip(self.order, wider_low, low)] + [o[a:b] for o, a, b in zip(self.order, high, wider_high)]
-            counts += np.bincount(np.concatenate(new), minlength=n)
-            low, high = wider_low, wider_high
-            fresh = np.flatnonzero((counts >= THRESHOLD) & ~checked)
+            fresh = np.flatnonzero((self.collisions(centre, radius) >= THRESHOLD) & ~checked)
             checked[fresh] = True
             distances[fresh] = np.sqrt(np.maximum(2 - 2 * (self.units[fresh] @ query), 0))
-            if checked.sum() >= k and np.partition(distances, k - 1)[k - 1] <= radius:
+            # No vector further away than the k-th found so far is of interest.
+            reach = np.partition(distances, k - 1)[k - 1] if len(distances) >= k else np.inf
+            if reach <= radius:
+                self.radius = radius
                 return np.flatnonzero(checked)
-            radius *= WIDENING
-        return np.arange(n)
+            radius = min(radius * WIDENING, reach)
+        return np.arange(len(self.units))
+
+    def collisions(self, centre: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows around ``centre`` each vector lies."""
+        first = np.arange(len(centre)) * len(self.units)
+        low = np.searchsorted(self.values, self.apart + centre - radius) - first
+        high = np.searchsorted(self.values, self.apart + centre + radius, "right") - first
+        kind = self.places.dtype
+        # Places below the window wrap around to large numbers, so one comparison is enough.
+        np.subtract(self.places, low.astype(kind)[:, None], out=self._above)
+        np.less(self._above, (high - low).astype(kind)[:, None], out=self._inside)
+        return self._inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
