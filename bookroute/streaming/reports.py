@@ -1,10 +1,9 @@
 """Report rows, ledger additions, funnel totals and snapshots from a stream
 of landed extracts.
 
-Each landed extract arrives as one file holding a header record (``row_no``
-null, carrying the file's metadata and header) and its data rows, so a file
-arrives whole and row-less files arrive too. Files are read in arrival order
-(``landed_at``, then ``extract_id``); a micro-batch may hold many.
+The stream follows the log of the landing area, which has an entry per extract,
+and reads the rows of the extracts that a micro-batch names. It may name many;
+they count in arrival order (``landed_at``, then ``extract_id``).
 
 State lives in tables under the store, every row tagged with the epoch
 (micro-batch id) that wrote it, and each batch overwrites only its own
@@ -20,7 +19,7 @@ Rules per batch, equal to judging counted extracts one by one in arrival order:
 - A newer copy of an already processed extract (same branch, run and
   period) supersedes it: its rows leave the results, and the keys it claimed
   pass to the next extract in arrival order holding them, whose rows are
-  then reported.
+  then reported. Each withdrawn row is recorded with the extract that took over.
 - An extract that shows up after later ones were processed takes the keys it
   holds; the rows of the extracts it displaces leave the results.
 - No watermark: keys never expire from the ledger.
@@ -101,7 +100,8 @@ class ReportStream:
         self._write(
             "rows", batch.where(F.col("row_no").isNotNull()).select("extract_id", "row_no", "cells").withColumn("epoch", e), epoch
         )
-        files_now = counted_extracts(self._files(upto=epoch)).persist()
+        seen = self._files(upto=epoch)
+        files_now = counted_extracts(seen).join(seen.select("extract_id", "epoch"), "extract_id").persist()
         before = counted_extracts(self._files(before=epoch)).where("counted").select("extract_id")
         superseded = before.join(files_now.where(~F.col("counted")).select("extract_id"), "extract_id", "left_semi")
         # Supersession is decided on the file list; a small check lets the
@@ -109,11 +109,13 @@ class ReportStream:
         any_superseded = superseded.limit(1).count() > 0
         new_counted = files_now.where(F.col("counted") & (F.col("epoch") == epoch))
 
-        rows = self._rows(new_counted, epoch)
-        flagged = self.store.stage(flag_filters(conform(rows), self.rules), f"stream-flagged-{epoch}")
+        rows = conform(self._rows(files_now.where(F.col("epoch") == epoch), epoch), keep=("counted",))
+        arrived = self.store.stage(flag_filters(rows, self.rules), f"stream-flagged-{epoch}")
         need = ~F.col("excluded") & ~F.col("denied") & (F.col("BookingNo") != "")
-        cand = flagged.where(need).select("period", "BookingNo", *ARRIVAL_ORDER, "run_id", "branch_id")
-        self._write("candidates", cand.withColumn("epoch", e), epoch)
+        # Copies that a newer one replaces at once are candidates too: for a while they held keys.
+        found = arrived.where(need).select("period", "BookingNo", *ARRIVAL_ORDER, "run_id", "branch_id", "counted")
+        self._write("candidates", found.drop("counted").withColumn("epoch", e), epoch)
+        flagged, cand = arrived.where("counted").drop("counted"), found.where("counted").drop("counted")
 
         # Keys whose claim may change: this batch's candidates and the keys
         # claimed by extracts superseded in this batch.
@@ -159,8 +161,39 @@ class ReportStream:
         keyed = kept.where(F.col("BookingNo") != "")
         self._write("kept", keyed.select("extract_id", "row_no", "branch_id", "period", "BookingNo").withColumn("epoch", e), epoch)
         self._snapshot(files_now, epoch)
+        self._record_withdrawals(files_now, epoch)
         files_now.unpersist()
 
+    def _record_withdrawals(self, files_now: DataFrame, epoch: int) -> None:
+        """Record the rows that extracts of this batch withdraw by replacing older copies.
+
+        An extract holds keys from its own arrival to that of its next copy. So the
+        holder of a key at any time is the earliest arrival among those alive then,
+        whether the extracts in between came in one batch or in many."""
+        copies = Window.partitionBy("branch_id", "run_id", "period").orderBy(*ARRIVAL_ORDER)
+        arrival = F.struct(*ARRIVAL_ORDER)
+        lives = files_now.withColumns({
+            "born": arrival, "replaced": F.lead(arrival).over(copies), "replaced_in": F.lead("epoch").over(copies)})
+        gone = lives.where(F.col("replaced_in") == epoch)
+        rows = flag_filters(conform(self._rows(gone.drop("born", "replaced", "replaced_in"), None)), self.rules)
+        kept = flag_routes(rows.where(~F.col("excluded") & ~F.col("denied")).withColumn("outcome", F.lit("kept")), self.rules)
+        kept = kept.select("extract_id", "row_no", "period", "BookingNo", F.array_sort("routes").alias("routes")).join(
+            gone.select("extract_id", "replaced"), "extract_id")
+        keyed = F.col("BookingNo") != ""
+        keys = kept.where(keyed).select("period", "BookingNo", "extract_id", "replaced").distinct()
+        holders = self._read("candidates", upto=epoch).select("period", "BookingNo", F.col("extract_id").alias("holder")).distinct().join(
+            lives.select(F.col("extract_id").alias("holder"), "born", F.col("replaced").alias("died")), "holder")
+        before = (F.col("born") < F.col("replaced")) & (F.col("died").isNull() | (F.col("died") >= F.col("replaced")))
+        after = (F.col("born") <= F.col("replaced")) & (F.col("died").isNull() | (F.col("died") > F.col("replaced")))
+        moved = keys.join(holders, ["period", "BookingNo"]).groupBy("period", "BookingNo", "extract_id").agg(
+            F.min(F.when(before, F.col("born")))["extract_id"].alias("held_by"), F.min(F.when(after, F.col("born")))["extract_id"].alias("moved_to"))
+        moved = moved.where(F.col("held_by") == F.col("extract_id")).join(
+            self.legacy.select("period", "BookingNo"), ["period", "BookingNo"], "left_anti")
+        columns = ["extract_id", "row_no", "period", "BookingNo", F.col("replaced.extract_id").alias("replaced_by"), "routes"]
+        withdrawn = kept.where(keyed).join(moved, ["period", "BookingNo", "extract_id"]).select(*columns, "moved_to").unionByName(
+            kept.where(~keyed).select(*columns, F.lit(None).cast("long").alias("moved_to")))
+        self._write("withdrawn", withdrawn.withColumn("epoch", F.lit(epoch).cast("long")), epoch)
+
     @staticmethod
     def _with_claimer(rows: DataFrame, claims: DataFrame) -> DataFrame:
         """``rows`` with the extract that claims their key as ``_claimer``. Blank
@@ -276,16 +309,20 @@ class ReportStream:
 
     # --- the query ---------------------------------------------------------------------
 
-    def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None):
-        """Start the stream over ``landing_dir`` and process what is there
-        (``availableNow``), in one batch unless ``files_per_batch`` is given;
-        returns the streaming query."""
-        reader = self.spark.readStream.schema(LANDING_SCHEMA)
+    def start(self, area, checkpoint: str, files_per_batch: int | None = None):
+        """Start the stream over a ``LandingArea`` and process what has landed
+        (``availableNow``), in one batch unless a number of landings is given as
+        ``files_per_batch``; returns the streaming query."""
+        reader = self.spark.readStream.schema(area.log().schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        source = reader.parquet(landing_dir)
+
+        def process(entries: DataFrame, epoch: int) -> None:
+            rows = area.rows_of(entries)
+            self.process_batch(entries.select(*FILE_COLUMNS).unionByName(rows, allowMissingColumns=True), int(epoch))
+
         return (
-            source.writeStream.foreachBatch(lambda df, epoch: self.process_batch(df, int(epoch)))
+            reader.parquet(area.log_dir).writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -309,6 +346,11 @@ class ReportStream:
         claims = self._claims(before=1 << 62).select("period", "BookingNo", "run_id", "extract_id")
         return held.unionByName(self._live(claims))
 
+    def withdrawals(self) -> DataFrame:
+        """Rows withdrawn because a newer copy of their extract arrived: the copy, the
+        reports they were in, and the extract that then held their key."""
+        return self._read("withdrawn").drop("epoch")
+
     def funnel_totals(self) -> DataFrame:
         d = self._read("funnel")
         cols = ("loaded", "dropped_status", "dropped_corporate", "dropped_ledger", "survivors")

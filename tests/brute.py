@@ -45,9 +45,10 @@ def conform_row(header: list[str], cells: list[str | None]) -> dict:
 
 
 class Model:
-    def __init__(self, tables_dir: str, order: str = "run"):
-        self.files = load(tables_dir, "extract_files")
-        rows = load(tables_dir, "extract_rows")
+    def __init__(self, tables_dir: str, order: str = "run", landed: set[int] | None = None):
+        """The result over all extracts, or over those whose ids are in ``landed``."""
+        self.files = [f for f in load(tables_dir, "extract_files") if landed is None or f["extract_id"] in landed]
+        rows = [r for r in load(tables_dir, "extract_rows") if landed is None or r["extract_id"] in landed]
         self.rules = load(tables_dir, "routing_rules")
         legacy = load(tables_dir, "legacy_ledger")
         by_id = {f["extract_id"]: f for f in self.files}

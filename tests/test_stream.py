@@ -2,27 +2,18 @@
 including a newer copy that arrives after other extracts were processed."""
 
 import datetime as dt
-import os
-import time
+from collections import Counter
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bookroute.plans.context import Context
 from bookroute.sinks.store import Store
-from bookroute.streaming.landing import land_extracts, stream_reports
+from bookroute.streaming.landing import LandingArea, land_extracts, run_stream
 from bookroute.streaming.reports import ReportStream
-from tests.brute import Model
+from tests.brute import Model, load, period_of
 from tests.golden import HEADER, write_tables
 
-LANDING = pa.schema([
-    ("extract_id", pa.int64()), ("branch_id", pa.int64()), ("run_id", pa.int64()), ("run_date", pa.date32()),
-    ("file_date", pa.string()), ("landed_at", pa.timestamp("us", tz="UTC")), ("header", pa.list_(pa.string())),
-    ("row_no", pa.int32()), ("cells", pa.list_(pa.string())),
-])
-
 T0 = dt.datetime(2025, 5, 14, 9, 0, tzinfo=dt.timezone.utc)
 
 # Made-up extracts: (extract_id, run_id, run_date, landed_at, rows).
@@ -60,29 +51,19 @@ def write_stream_tables(spark, root):
     )
 
 
-def land(folder, extract, seq):
-    e, r, d, t, rs = extract
-    meta = {"extract_id": e, "branch_id": 1, "run_id": r, "run_date": d, "file_date": "2025-05-01", "landed_at": t, "header": HEADER}
-    recs = [{**meta, "row_no": None, "cells": None}] + [{**meta, "row_no": i + 1, "cells": c} for i, c in enumerate(rs)]
-    path = f"{folder}/{seq:04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(recs, schema=LANDING), path)
-    m = time.time() - 3600 + seq * 10
-    os.utime(path, (m, m))
-
-
 @pytest.fixture(scope="module")
 def streamed(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("stream-tables"))
     write_stream_tables(spark, root)
-    landing = str(tmp_path_factory.mktemp("landing"))
+    area = LandingArea(spark, str(tmp_path_factory.mktemp("landing")))
     ctx = Context(spark, root)
     store = Store(spark, str(tmp_path_factory.mktemp("stream-store")))
     stream = ReportStream(spark, store, ctx.rules, ctx.legacy)
     checkpoint = store.path("_checkpoint")
     # Each extract lands separately; the stream stops and restarts between landings.
-    for seq, extract in enumerate(EXTRACTS):
-        land(landing, extract, seq)
-        stream.start(landing, checkpoint, files_per_batch=1).awaitTermination()
+    for extract, *_ in EXTRACTS:
+        area.land(ctx.tables.extract_files.where(F.col("extract_id") <= extract), ctx.tables.extract_rows)
+        stream.start(area, checkpoint, files_per_batch=1).awaitTermination()
     return root, stream
 
 
@@ -125,10 +106,10 @@ def test_late_extract_takes_its_keys_back(spark, streamed, tmp_path):
         spark.read.parquet(f"{root}/{table}.parquet").write.parquet(f"{tmp_path}/two/{table}.parquet")
     ctx, store = Context(spark, f"{tmp_path}/two"), Store(spark, str(tmp_path / "store"))
     stream = ReportStream(spark, store, ctx.rules, ctx.legacy)
+    area = LandingArea(spark, store.path("_landing"))
     for extract in (2, 1):
-        files = ctx.tables.extract_files.where(F.col("extract_id") == extract)
-        land_extracts(files, ctx.tables.extract_rows, store.path("_landing"))
-        stream.start(store.path("_landing"), store.path("_checkpoint")).awaitTermination()
+        area.land(ctx.tables.extract_files.where(F.col("extract_id") == extract), ctx.tables.extract_rows)
+        stream.start(area, store.path("_checkpoint")).awaitTermination()
     model = Model(f"{tmp_path}/two", order="arrival")
     got = [(r.extract_id, r.row_no, r.route) for r in stream.report_rows().collect()]
     assert sorted(got) == sorted(model.route_rows())
@@ -138,6 +119,51 @@ def test_late_extract_takes_its_keys_back(spark, streamed, tmp_path):
     assert (totals.survivors, totals.dropped_ledger) == (outcomes.count("kept"), outcomes.count("ledger"))
 
 
+def withdrawn_by_model(root):
+    """What each newer copy withdraws, from the model before and after it landed."""
+    files = sorted(load(root, "extract_files"), key=lambda f: (f["landed_at"], f["extract_id"]))
+    last, want = {}, []
+    for i, f in enumerate(files):
+        group = (f["branch_id"], f["run_id"], period_of(f))
+        old = last.get(group)
+        last[group] = f["extract_id"]
+        if old is None:
+            continue
+        before, after = (Model(root, "arrival", {g["extract_id"] for g in files[:n]}) for n in (i, i + 1))
+        for n, r in before.rows_of.get(old, []):
+            if before.outcomes[old, n] == "kept":
+                holder = after.ledger.get((group[2], r["BookingNo"]), (None, None))[1] if r["BookingNo"] else None
+                want.append((old, n, group[2], r["BookingNo"], f["extract_id"], before.routes[old, n], holder))
+    return want
+
+
+def test_withdrawals_equal_model(streamed):
+    root, stream = streamed
+    got = [tuple(r) for r in stream.withdrawals().collect()]
+    assert sorted(got) == sorted(withdrawn_by_model(root), key=lambda w: w[:2])
+    assert {(r[3], r[6]) for r in got} == {("B01", 2), ("B02", 2), ("", None)}
+
+
 def test_stored_tables_streamed_in_two_landings(spark, sf001):
-    got = sorted((r.extract_id, r.row_no, r.route) for r in stream_reports(spark, sf001).collect())
+    stream = run_stream(spark, sf001)
+    got = sorted((r.extract_id, r.row_no, r.route) for r in stream.report_rows().collect())
     assert got == sorted(Model(sf001, order="arrival").route_rows())
+    withdrawn = sorted((tuple(r) for r in stream.withdrawals().collect()), key=lambda w: w[:2])
+    assert withdrawn == sorted(withdrawn_by_model(sf001), key=lambda w: w[:2]) and withdrawn
+
+
+def test_landing_is_ordered_whole_and_repeatable(spark, sf001, tmp_path):
+    files = sorted(load(sf001, "extract_files"), key=lambda f: (f["landed_at"], f["extract_id"]))
+    rows = Counter(r["extract_id"] for r in load(sf001, "extract_rows"))
+    want = [(f["extract_id"], i + 1, rows[f["extract_id"]]) for i, f in enumerate(files)]
+    assert sorted(map(tuple, land_extracts(spark, sf001).collect()), key=lambda r: r[1]) == want
+    area, tables = LandingArea(spark, str(tmp_path)), Context(spark, sf001).tables
+    early = tables.extract_files.orderBy("landed_at", "extract_id").limit(20)
+    # A landing that stopped before its log entry leaves rows that nobody sees.
+    tables.extract_rows.limit(7).write.parquet(f"{tmp_path}/rows/landing=1")
+    for part in (early, early, tables.extract_files, tables.extract_files):
+        area.land(part, tables.extract_rows)
+    log = area.log()
+    assert [r.extract_id for r in log.orderBy("arrival_no").collect()] == [f["extract_id"] for f in files]
+    assert Counter(r.extract_id for r in area.rows_of(log).select("extract_id").collect()) == rows
+    assert log.select("landing").distinct().count() == 2
