@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 
-# Candidates, longest forms first. Validation follows, see _classified.
+# Candidates, longest forms first. Validation follows, see _classified. No group may
+# repeat without a bound: each turn of it takes room on the stack. A domain has at
+# most 127 parts.
 _CANDIDATES = "|".join([
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,126}+",
     r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
     r"(?<![\w.+-])(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-]|[2-9]\d\d [2-9]\d\d[ .-])\d{4}(?![\w-])",
     r"(?<![\w.-])\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?![\w-])",

@@ -55,3 +55,12 @@ def test_other_text_stays(docs_of):
     rows = pseudonymise(docs_of(texts), "k").orderBy("doc_id").collect()
     assert [r.text for r in rows] == texts and not any(r.n_pseudonyms for r in rows)
     assert pseudonymise(docs_of([]), "k").collect() == []
+
+
+def test_very_long_texts_of_each_form(docs_of):
+    """A megabyte each of what the patterns nearly or really match."""
+    units = [".c", "a.", "a@", "1 ", "1.", "12-", "+1 22 ", "4111 1111 1111 1111, ", "1984-02-29 ", "a@b.example ", "192.0.2.17 "]
+    texts = ["write to a@b" + u * (1_000_000 // len(u)) for u in units]
+    rows = pseudonymise(docs_of(texts), "k").orderBy("doc_id").collect()
+    assert [r.n_pseudonyms for r in rows[:1]] == [1] and all(r.n_pseudonyms > 40_000 for r in rows[-4:])
+    assert all(len(r.text) >= 900_000 for r in rows)
