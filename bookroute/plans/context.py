@@ -24,11 +24,12 @@ from bookroute.sources.tables import Tables
 
 
 class Context:
-    """Inputs of one deployment, stored as Parquet tables under ``tables_dir``."""
+    """Inputs of one deployment, stored as Parquet tables under ``tables_dir``; the
+    extracts may lie in a folder of their own, ``extracts_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, extracts_dir: str | None = None):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
+        self.tables = Tables(spark, tables_dir, extracts_dir)
 
     @cached_property
     def rules(self) -> RuleLists:

@@ -284,15 +284,12 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, listed)
 
 
-def export_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export every report of the backfill as a one-sheet workbook (empty
-    reports included), write the files, and return them with their content."""
+def export_reports(ctx: Context, store: Store, rows: DataFrame) -> DataFrame:
+    """Write every report of the counted extracts as a workbook file, from their report
+    ``rows``, and return the files with their content."""
     from bookroute.sinks.workbooks import export_workbooks, write_workbook_files
 
-    ship_package(spark)
-    ctx = Context(spark, tables_dir)
-    store = _fresh_store(spark, "export_report_workbooks")
-    rows = store.stage(ctx.route_rows(), "report-rows")
+    ship_package(ctx.spark)
     sets = ctx.files.where("counted").select("branch_id", "run_id", "run_date", "period").distinct()
     names = delivery.report_names(delivery.report_grid(sets, ctx.tables.report_routes))
     books = store.stage(export_workbooks(rows, names), "workbooks")
@@ -300,6 +297,14 @@ def export_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return books
 
 
+def export_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every report of the backfill as a one-sheet workbook (empty
+    reports included), write the files, and return them with their content."""
+    ctx = Context(spark, tables_dir)
+    store = _fresh_store(spark, "export_report_workbooks")
+    return export_reports(ctx, store, store.stage(ctx.route_rows(), "report-rows"))
+
+
 def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole ledger from the old stores and the extracts, stored
     by month, and return it as read back."""
@@ -352,15 +357,13 @@ def ledger_month_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.withColumns({"month_pieces": F.count("*").over(month), "month_keys": F.sum("keys").over(month)})
 
 
-def read_extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the landed workbook files and return the rows of their first sheets,
-    with the header as row 0.
+def land_workbooks(store: Store, books: DataFrame) -> DataFrame:
+    """Read workbook files and return the rows of their first sheets, with the header as
+    row 0.
 
     Stores them in the form that every other job reads, as ``extract_files`` and
     ``extract_rows``, and lists files that cannot be read in ``unreadable_files``."""
-    ship_package(spark)
-    store = _fresh_store(spark, "read_extract_workbooks")
-    books = Tables(spark, tables_dir).extract_workbooks
+    ship_package(store.spark)
     parsed = store.stage(parse_workbooks(books, "extract_id"), "workbook-rows")
     landed = books.drop("content")
     headers = parsed.where("sheet_name is not null and coalesce(row_no, 0) = 0").select(
@@ -371,6 +374,11 @@ def read_extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.where("row_no is not null").select("extract_id", "row_no", "sheet_name", "cells")
 
 
+def read_extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of all landed workbook files, also stored as extracts for the other jobs."""
+    return land_workbooks(_fresh_store(spark, "read_extract_workbooks"), Tables(spark, tables_dir).extract_workbooks)
+
+
 def archive_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every landed extract's raw rows under its run and month, and
     return them with each month's newest extract marked current."""

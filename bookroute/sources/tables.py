@@ -23,17 +23,21 @@ class Tables:
 
     spark: SparkSession
     root: str
+    extracts_root: str | None = None  # folder of extract_files and extract_rows, if another
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def _extracts(self, name: str) -> DataFrame:
+        return Tables(self.spark, self.extracts_root or self.root).read(name)
+
     @property
     def extract_files(self) -> DataFrame:
-        return self.read("extract_files")
+        return self._extracts("extract_files")
 
     @property
     def extract_rows(self) -> DataFrame:
-        return self.read("extract_rows")
+        return self._extracts("extract_rows")
 
     @property
     def legacy_ledger(self) -> DataFrame:

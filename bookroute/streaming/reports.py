@@ -7,7 +7,8 @@ they count in arrival order (``landed_at``, then ``extract_id``).
 
 State lives in tables under the store, every row tagged with the epoch
 (micro-batch id) that wrote it, and each batch overwrites only its own
-epoch's folders. A batch reads only state of earlier epochs, so replaying a
+epoch's folders. Keys and their claims are kept by month, and a batch reads only
+the months of its extracts. It reads only state of earlier epochs, so replaying a
 batch after a failure reproduces it exactly. Together with the stream's
 checkpoint this gives each file's effect once.
 
@@ -52,6 +53,12 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]
 )
+# State that is kept by month, so that a batch reads only the months of its extracts.
+MONTHLY_STATE = {
+    "candidates": "period date, BookingNo string, landed_at timestamp, extract_id long, run_id long, branch_id long",
+    "claims": "period date, BookingNo string, run_id long, extract_id long, old_extract_id long",
+    "kept": "extract_id long, row_no int, branch_id long, period date, BookingNo string",
+}
 FILE_COLUMNS = ("extract_id", "branch_id", "run_id", "run_date", "file_date", "landed_at", "header")
 
 
@@ -67,16 +74,25 @@ class ReportStream:
     # --- state tables ----------------------------------------------------------
 
     def _write(self, table: str, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(self.store.path("stream", table, f"epoch={epoch}"))
+        writer = df.write
+        if table in MONTHLY_STATE:
+            writer = df.drop("epoch").hint("rebalance", "period").write.partitionBy("period")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.store.path("stream", table, f"epoch={epoch}"))
 
-    def _read(self, table: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
+    def _read(self, table: str, before: int | None = None, upto: int | None = None, months: list | None = None) -> DataFrame | None:
+        """A state table, of the epochs and ``months`` asked for; None if never written."""
         if not self.store.exists("stream", table):
             return None
-        df = self.spark.read.parquet(self.store.path("stream", table))
+        reader = self.spark.read
+        if table in MONTHLY_STATE:
+            reader = reader.schema(f"{MONTHLY_STATE[table]}, epoch long")
+        df = reader.parquet(self.store.path("stream", table))
         if before is not None:
             df = df.where(F.col("epoch") < before)
         if upto is not None:
             df = df.where(F.col("epoch") <= upto)
+        if months is not None:
+            df = df.where(F.col("period").isin(months))
         return df
 
     def _files(self, before: int | None = None, upto: int | None = None) -> DataFrame:
@@ -104,6 +120,8 @@ class ReportStream:
         files_now = counted_extracts(seen).join(seen.select("extract_id", "epoch"), "extract_id").persist()
         before = counted_extracts(self._files(before=epoch)).where("counted").select("extract_id")
         superseded = before.join(files_now.where(~F.col("counted")).select("extract_id"), "extract_id", "left_semi")
+        # All that follows concerns the months of the arriving extracts; copies share them.
+        months = [r.period for r in files_now.where(F.col("epoch") == epoch).select("period").distinct().collect()]
         # Supersession is decided on the file list; a small check lets the
         # common batch skip the retraction work entirely.
         any_superseded = superseded.limit(1).count() > 0
@@ -119,13 +137,13 @@ class ReportStream:
 
         # Keys whose claim may change: this batch's candidates and the keys
         # claimed by extracts superseded in this batch.
-        claims_before = self._claims(before=epoch)
+        claims_before = self._claims(before=epoch, months=months)
         affected = cand.select("period", "BookingNo")
         if any_superseded:
             retracted = claims_before.join(superseded, "extract_id", "left_semi").select("period", "BookingNo")
             affected = affected.unionByName(retracted)
         affected = affected.distinct()
-        new_claims = self._recompute_claims(affected, files_now, epoch)
+        new_claims = self._recompute_claims(affected, files_now, epoch, months)
         old = claims_before.join(affected, ["period", "BookingNo"], "left_semi").select(
             "period", "BookingNo", F.col("extract_id").alias("_old")
         )
@@ -133,7 +151,7 @@ class ReportStream:
             ~F.equal_null(F.col("extract_id"), F.col("_old"))
         ).withColumnRenamed("_old", "old_extract_id")
         self._write("claims", changed.withColumn("epoch", e), epoch)
-        changed = self._read("claims").where(F.col("epoch") == epoch).drop("epoch")
+        changed = self._read("claims", months=months).where(F.col("epoch") == epoch).drop("epoch")
 
         # Rows kept in this batch: new extracts' survivors, plus rows of earlier
         # extracts that now hold a key passed on by a superseded copy.
@@ -156,15 +174,15 @@ class ReportStream:
         displaced = changed.where("old_extract_id IS NOT NULL").join(
             superseded.select(F.col("extract_id").alias("old_extract_id")), "old_extract_id", "left_anti"
         )
-        delta = self._funnel_delta(mine, kept_old, superseded if any_superseded else None, displaced, epoch)
+        delta = self._funnel_delta(mine, kept_old, superseded if any_superseded else None, displaced, epoch, months)
         self._write("funnel", delta.withColumn("epoch", e), epoch)
         keyed = kept.where(F.col("BookingNo") != "")
         self._write("kept", keyed.select("extract_id", "row_no", "branch_id", "period", "BookingNo").withColumn("epoch", e), epoch)
         self._snapshot(files_now, epoch)
-        self._record_withdrawals(files_now, epoch)
+        self._record_withdrawals(files_now, epoch, months)
         files_now.unpersist()
 
-    def _record_withdrawals(self, files_now: DataFrame, epoch: int) -> None:
+    def _record_withdrawals(self, files_now: DataFrame, epoch: int, months: list) -> None:
         """Record the rows that extracts of this batch withdraw by replacing older copies.
 
         An extract holds keys from its own arrival to that of its next copy. So the
@@ -181,7 +199,7 @@ class ReportStream:
             gone.select("extract_id", "replaced"), "extract_id")
         keyed = F.col("BookingNo") != ""
         keys = kept.where(keyed).select("period", "BookingNo", "extract_id", "replaced").distinct()
-        holders = self._read("candidates", upto=epoch).select("period", "BookingNo", F.col("extract_id").alias("holder")).distinct().join(
+        holders = self._read("candidates", upto=epoch, months=months).select("period", "BookingNo", F.col("extract_id").alias("holder")).distinct().join(
             lives.select(F.col("extract_id").alias("holder"), "born", F.col("replaced").alias("died")), "holder")
         before = (F.col("born") < F.col("replaced")) & (F.col("died").isNull() | (F.col("died") >= F.col("replaced")))
         after = (F.col("born") <= F.col("replaced")) & (F.col("died").isNull() | (F.col("died") > F.col("replaced")))
@@ -208,15 +226,19 @@ class ReportStream:
 
     def _rows(self, files: DataFrame, epoch: int | None) -> DataFrame:
         """Data rows of ``files`` joined to their header layout."""
-        stored = self._read("rows")
-        if epoch is not None:
-            stored = stored.where(F.col("epoch") == epoch)
+        if epoch is None:
+            # The file list tells in which batches' folders the rows lie.
+            arrived = self._files().join(files.select("extract_id"), "extract_id", "left_semi").select("epoch").distinct()
+            epochs = [r.epoch for r in arrived.collect()]
+        else:
+            epochs = [epoch]
+        stored = self._read("rows").where(F.col("epoch").isin(epochs))
         layout = extract_layout(files)
         return stored.drop("epoch").join(layout, "extract_id")
 
-    def _claims(self, before: int) -> DataFrame:
+    def _claims(self, before: int, months: list | None = None) -> DataFrame:
         """The effective claim per key: its latest claim row, if it names an extract."""
-        rows = self._read("claims", before=before)
+        rows = self._read("claims", before=before, months=months)
         if rows is None:
             schema = "period date, BookingNo string, run_id long, extract_id long, epoch long"
             return self.spark.createDataFrame([], schema)
@@ -224,10 +246,10 @@ class ReportStream:
         latest = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
         return latest.where(F.col("extract_id").isNotNull())
 
-    def _recompute_claims(self, affected: DataFrame, files_now: DataFrame, epoch: int) -> DataFrame:
+    def _recompute_claims(self, affected: DataFrame, files_now: DataFrame, epoch: int, months: list) -> DataFrame:
         """Claims of the affected keys from all candidates of counted extracts
         and the legacy keys; a legacy key or no candidate gives a null claim."""
-        cand = self._read("candidates", upto=epoch).join(
+        cand = self._read("candidates", upto=epoch, months=months).join(
             files_now.where("counted").select("extract_id"), "extract_id", "left_semi"
         ).join(affected, ["period", "BookingNo"], "left_semi")
         order = F.struct(F.lit(1).alias("g"), *[F.col(c) for c in ARRIVAL_ORDER], F.col("run_id"))
@@ -247,7 +269,7 @@ class ReportStream:
         return affected.join(claimed, ["period", "BookingNo"], "left")
 
     def _funnel_delta(self, mine: DataFrame, kept_old: DataFrame | None, superseded: DataFrame | None,
-                      displaced: DataFrame, epoch: int) -> DataFrame:
+                      displaced: DataFrame, epoch: int, months: list) -> DataFrame:
         """Changes to the running funnel per (branch, period) made by this batch."""
         o = F.when(F.col("excluded"), "status").when(F.col("denied"), "corporate")
         new = mine.withColumn("outcome", o.when(self._holds_key(), "kept").otherwise("ledger"))
@@ -256,7 +278,7 @@ class ReportStream:
         if kept_old is not None:
             parts.append(kept_old.select("branch_id", "period", F.lit("kept").alias("outcome"), F.lit(1).alias("d")))
             parts.append(kept_old.select("branch_id", "period", F.lit("ledger").alias("outcome"), F.lit(-1).alias("d")))
-        held = self._read("kept", before=epoch)
+        held = self._read("kept", before=epoch, months=months)
         if held is not None:
             # Rows of extracts whose key an earlier arrival took in this batch.
             lost = held.select("extract_id", "row_no", "branch_id", "period", "BookingNo").distinct().join(
@@ -266,7 +288,7 @@ class ReportStream:
             parts.append(lost.select("branch_id", "period", F.lit("kept").alias("outcome"), F.lit(-1).alias("d")))
             parts.append(lost.select("branch_id", "period", F.lit("ledger").alias("outcome"), F.lit(1).alias("d")))
         if superseded is not None:
-            gone = self._superseded_outcomes(superseded, epoch)
+            gone = self._superseded_outcomes(superseded, epoch, months)
             parts.append(gone.select("branch_id", "period", "outcome", F.lit(-1).alias("d")))
         allp = parts[0]
         for p in parts[1:]:
@@ -278,12 +300,12 @@ class ReportStream:
                            ("ledger", "dropped_ledger"), ("kept", "survivors"))],
         )
 
-    def _superseded_outcomes(self, superseded: DataFrame, epoch: int) -> DataFrame:
+    def _superseded_outcomes(self, superseded: DataFrame, epoch: int, months: list) -> DataFrame:
         """Outcomes of the rows of extracts superseded now, as they stood."""
         files = self._files(before=epoch).join(superseded, "extract_id", "left_semi")
         files = counted_extracts(files)
         rows = flag_filters(conform(self._rows(files, None)), self.rules)
-        return self._with_claimer(rows, self._claims(before=epoch)).select(
+        return self._with_claimer(rows, self._claims(before=epoch, months=months)).select(
             "branch_id", "period",
             F.when(F.col("excluded"), "status").when(F.col("denied"), "corporate")
             .when(self._holds_key(), "kept").otherwise("ledger").alias("outcome"),

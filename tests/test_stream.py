@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookroute.plans.context import Context
 from bookroute.sinks.store import Store
 from bookroute.streaming.landing import LandingArea, land_extracts, run_stream
-from bookroute.streaming.reports import ReportStream
+from bookroute.streaming.reports import MONTHLY_STATE, ReportStream
 from tests.brute import Model, load, period_of
 from tests.golden import HEADER, write_tables
 
@@ -167,3 +167,14 @@ def test_landing_is_ordered_whole_and_repeatable(spark, sf001, tmp_path):
     assert [r.extract_id for r in log.orderBy("arrival_no").collect()] == [f["extract_id"] for f in files]
     assert Counter(r.extract_id for r in area.rows_of(log).select("extract_id").collect()) == rows
     assert log.select("landing").distinct().count() == 2
+
+
+def test_a_batch_reads_only_its_months(streamed):
+    """Months without arrivals are cut off by a partition filter, not read and dropped."""
+    _, stream = streamed
+    may, april = dt.date(2025, 5, 1), dt.date(2025, 4, 1)
+    for table in MONTHLY_STATE:
+        state = stream._read(table, upto=9, months=[may])
+        plan = state._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "period" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert state.count() and not stream._read(table, months=[april]).count()
