@@ -9,6 +9,8 @@ run or date of the landed extracts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,12 @@ from bookroute.operators.routing import (
 )
 from bookroute.plans.context import Context
 from bookroute.schema import SNAPSHOT_FIELDS, STANDARD_FIELDS
+from bookroute.session import job_dir
+from bookroute.sinks.store import Store
 from bookroute.sources.extracts import header_check, read_extracts as _read_extracts, tag_period as _tag_period
 
+log = logging.getLogger(__name__)
+
 
 def tag_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed extract with the month it covers."""
@@ -46,8 +52,13 @@ def read_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header validation per landed extract."""
-    return header_check(Context(spark, tables_dir).tables.extract_files)
+    """Header validation per landed extract, with a warning if any lacks or repeats a
+    standard column."""
+    checks = header_check(Context(spark, tables_dir).tables.extract_files)
+    lacking, repeating = checks.agg(F.count_if(F.size("missing") > 0), F.count_if(F.size("repeated") > 0)).first()
+    if lacking or repeating:
+        log.warning("%s extracts lack standard columns and %s repeat a column name", lacking, repeating)
+    return checks
 
 
 def conform_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +203,9 @@ def drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
     counted = ctx.files.where("counted")
-    routed = ctx.routed().persist()
+    # Counted in three ways, so judged once and stored; only what is counted.
+    store = Store(spark, job_dir(spark, "run_audit"))
+    routed = store.stage(ctx.routed().select("extract_id", "run_id", "period", "BookingNo", "outcome", "routes"), "judged")
     return _audit.run_audit(
         ctx.tables.extract_files,
         _audit.filter_funnel(counted, routed),
