@@ -97,9 +97,9 @@ def extract_changes(counted_files: DataFrame, conformed: DataFrame) -> DataFrame
     return out.where(F.col("change").isNotNull())
 
 
-def booking_state(conformed: DataFrame, by_run: bool = False) -> DataFrame:
+def booking_state(conformed: DataFrame, by_run: bool = False, fields: tuple[str, ...] = VALUE_FIELDS) -> DataFrame:
     """One current-state row per non-blank key (``by_run``: per run and key):
-    fields from its row in the last extract holding it (run order; smallest
+    ``fields`` from its row in the last extract holding it (run order; smallest
     row_no there).
 
     The aggregate is a max over a struct, which is associative: merging each
@@ -108,7 +108,7 @@ def booking_state(conformed: DataFrame, by_run: bool = False) -> DataFrame:
         *[F.col(c) for c in ORDER],
         (-F.col("row_no")).alias("_neg_row"),
         F.col("period"),
-        *[F.col(f) for f in VALUE_FIELDS],
+        *[F.col(f) for f in fields],
     )
     return keyed(conformed).groupBy(*(["run_id"] if by_run else []), "BookingNo").agg(
         F.max(latest).alias("s"),
