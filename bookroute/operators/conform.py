@@ -10,8 +10,9 @@ from bookroute.schema import SNAPSHOT_FIELDS, STANDARD_FIELDS
 from bookroute.sources.extracts import cell_at
 
 # Above this many files the file-side join is left to Spark's own choice
-# (sort-merge, or a runtime broadcast by adaptive execution).
-MAX_BROADCAST_FILES = 200_000
+# (sort-merge, or a runtime broadcast by adaptive execution). A file takes about 0.2 KB
+# of the broadcast; sort-merge would shuffle the cells of every row instead.
+MAX_BROADCAST_FILES = 500_000
 
 
 def attach_files(rows: DataFrame, files: DataFrame, broadcast_ok: bool) -> DataFrame:

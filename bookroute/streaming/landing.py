@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookroute.operators.conform import MAX_BROADCAST_FILES
 from bookroute.plans.context import Context
 from bookroute.session import job_dir
 from bookroute.sinks.store import Store
@@ -49,7 +50,13 @@ class LandingArea:
         if not landings or not self.store.exists("rows"):
             return self.spark.createDataFrame([], ROW_SCHEMA).drop("landing")
         rows = self.store.read("rows", ROW_SCHEMA).where(F.col("landing").isin(landings))
-        return rows.join(entries.select("extract_id", "landing"), ["extract_id", "landing"], "left_semi").drop("landing")
+        return rows.join(self._ids(entries, "extract_id", "landing"), ["extract_id", "landing"], "left_semi").drop("landing")
+
+    @staticmethod
+    def _ids(entries: DataFrame, *columns: str) -> DataFrame:
+        """The ids of ``entries``, sent to the rows joined with them, which then need no shuffle."""
+        ids = entries.select(*columns)
+        return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_FILES else ids
 
     def land(self, files: DataFrame, rows: DataFrame) -> None:
         """Add the extracts of ``files`` that are not landed yet, with their ``rows``.
@@ -65,7 +72,7 @@ class LandingArea:
         new = self.store.stage(new, f"entries-{landing}")
         if new.isEmpty():
             return
-        body = rows.select("extract_id", "row_no", "cells").join(new.select("extract_id"), "extract_id", "left_semi")
+        body = rows.select("extract_id", "row_no", "cells").join(self._ids(new, "extract_id"), "extract_id", "left_semi")
         body.write.mode("overwrite").parquet(self.store.path("rows", f"landing={landing}"))
         new.coalesce(1).write.mode("append").parquet(self.log_dir)
 

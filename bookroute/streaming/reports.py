@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookroute.operators.conform import conform
+from bookroute.operators.conform import MAX_BROADCAST_FILES, attach_files, conform
 from bookroute.operators.judge import ARRIVAL_ORDER, flag_filters
 from bookroute.operators.routing import flag_routes, route_rows
 from bookroute.schema import SNAPSHOT_FIELDS
@@ -104,13 +104,6 @@ class ReportStream:
     # --- one micro-batch -------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, epoch)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, epoch: int) -> None:
         e = F.lit(epoch).cast("long")
         self._write("files", batch.where(F.col("row_no").isNull()).select(*FILE_COLUMNS).withColumn("epoch", e), epoch)
         self._write(
@@ -225,7 +218,10 @@ class ReportStream:
         return (F.col("BookingNo") == "") | F.equal_null(F.col("_claimer"), F.col("extract_id"))
 
     def _rows(self, files: DataFrame, epoch: int | None) -> DataFrame:
-        """Data rows of ``files`` joined to their header layout."""
+        """Data rows of ``files`` joined to their header layout.
+
+        Rows carry all cells, so they stay where they are read: however many extracts
+        arrived, their layouts are small beside the rows and are sent to them."""
         if epoch is None:
             # The file list tells in which batches' folders the rows lie.
             arrived = self._files().join(files.select("extract_id"), "extract_id", "left_semi").select("epoch").distinct()
@@ -233,8 +229,7 @@ class ReportStream:
         else:
             epochs = [epoch]
         stored = self._read("rows").where(F.col("epoch").isin(epochs))
-        layout = extract_layout(files)
-        return stored.drop("epoch").join(layout, "extract_id")
+        return attach_files(stored.drop("epoch"), extract_layout(files), files.count() <= MAX_BROADCAST_FILES)
 
     def _claims(self, before: int, months: list | None = None) -> DataFrame:
         """The effective claim per key: its latest claim row, if it names an extract."""

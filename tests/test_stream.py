@@ -178,3 +178,17 @@ def test_a_batch_reads_only_its_months(streamed):
         plan = state._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [" in plan and "period" in plan.split("PartitionFilters: [")[1].split("]")[0]
         assert state.count() and not stream._read(table, months=[april]).count()
+
+
+def test_rows_are_not_shuffled_to_their_layouts(spark, streamed):
+    """Cells stay where they are read, also when the file list exceeds Spark's own broadcast limit."""
+    _, stream = streamed
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = stream._rows(stream._files(), None)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        assert rows.count() == sum(len(extract[-1]) for extract in EXTRACTS)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
