@@ -17,6 +17,9 @@ from bookroute.sources.rules import RuleLists
 ORDER = ("run_id", "landed_at", "extract_id")
 VALUE_FIELDS = tuple(f for f in STANDARD_FIELDS if f != "BookingNo")
 
+# Extracts of a run whose bookings may meet in one task; larger runs are split by key.
+EXTRACTS_PER_TASK = 200
+
 
 def keyed(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("BookingNo") != "")
@@ -97,8 +100,8 @@ def extract_changes(counted_files: DataFrame, conformed: DataFrame) -> DataFrame
     return out.where(F.col("change").isNotNull())
 
 
-def booking_state(conformed: DataFrame, by_run: bool = False, fields: tuple[str, ...] = VALUE_FIELDS) -> DataFrame:
-    """One current-state row per non-blank key (``by_run``: per run and key):
+def booking_state(conformed: DataFrame, by: tuple[str, ...] = (), fields: tuple[str, ...] = VALUE_FIELDS) -> DataFrame:
+    """One current-state row per non-blank key (and columns ``by``, if given):
     ``fields`` from its row in the last extract holding it (run order; smallest
     row_no there).
 
@@ -110,12 +113,23 @@ def booking_state(conformed: DataFrame, by_run: bool = False, fields: tuple[str,
         F.col("period"),
         *[F.col(f) for f in fields],
     )
-    return keyed(conformed).groupBy(*(["run_id"] if by_run else []), "BookingNo").agg(
+    return keyed(conformed).groupBy(*by, "BookingNo").agg(
         F.max(latest).alias("s"),
         F.min(F.col("run_id")).alias("first_run_id"),
     )
 
 
+def run_states(conformed: DataFrame, counted_files: DataFrame) -> DataFrame:
+    """The state that each run leaves of its bookings, placed by run.
+
+    Rows move once, to their run's tasks, which find the latest rows and can store
+    them as they are."""
+    most = counted_files.groupBy("run_id").count().agg(F.max("count")).first()[0] or 1
+    part = F.pmod(F.xxhash64("BookingNo"), F.lit(-(-most // EXTRACTS_PER_TASK)))
+    placed = keyed(conformed).withColumn("part", part).repartition("run_id", "part")
+    return booking_state(placed, by=("run_id", "part")).drop("part")
+
+
 def state_rows(state: DataFrame) -> DataFrame:
     return state.select(
         "BookingNo",

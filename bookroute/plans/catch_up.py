@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookroute.operators import audit, delivery
-from bookroute.operators.history import booking_state
+from bookroute.operators.history import run_states
 from bookroute.operators.routing import route_rows
 from bookroute.plans.context import Context
 from bookroute.plans.runs import RunStopped, backfill, import_legacy_keys, stored_report, with_headers
@@ -85,7 +85,7 @@ def catch_up(ctx: Context, store: Store, stop_after: str | None = None) -> DataF
         publish_snapshot(ctx, store, day)
     step_done("snapshot")
 
-    store.write_runs("booking_state", booking_state(ctx.conformed(files=counted), by_run=True))
+    store.write_runs("booking_state", run_states(ctx.conformed(files=counted), counted), placed=True)
     step_done("state")
 
     keys = audit.new_keys(routed)

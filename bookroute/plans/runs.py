@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bookroute.operators import audit
 from bookroute.operators import delivery
-from bookroute.operators.history import booking_state, merged_state, state_rows
+from bookroute.operators.history import booking_state, merged_state, run_states, state_rows
 from bookroute.operators.ranking import rank_extracts
 from bookroute.operators.routing import report, route_rows
 from bookroute.plans.context import Context
@@ -412,5 +412,6 @@ def upsert_booking_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the state that each run leaves of its bookings, as a daily run does,
     and return the state after all runs."""
     store = _fresh_store(spark, "upsert_booking_state")
-    store.write_runs("booking_state", booking_state(Context(spark, tables_dir).conformed(), by_run=True))
+    ctx = Context(spark, tables_dir)
+    store.write_runs("booking_state", run_states(ctx.conformed(), ctx.files.where("counted")), placed=True)
     return state_rows(read_booking_state(store))

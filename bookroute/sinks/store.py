@@ -68,12 +68,14 @@ class Store:
         no run_id column). An empty ``df`` still leaves its schema on storage."""
         df.drop("run_id").write.mode("overwrite").parquet(self.path(table, f"run_id={run_id}"))
 
-    def write_runs(self, table: str, df: DataFrame, fresh: bool = False, by: tuple[str, ...] = ("run_id",)) -> None:
+    def write_runs(self, table: str, df: DataFrame, fresh: bool = False, by: tuple[str, ...] = ("run_id",),
+                   placed: bool = False) -> None:
         """Write many runs at once, replacing the folders (of columns ``by``) present
-        in ``df`` (or, with ``fresh``, the whole table, as a backfill of every run does)."""
+        in ``df`` (or, with ``fresh``, the whole table, as a backfill of every run does).
+        The rows of a run lie together already if ``placed``."""
         # Rebalancing by run gives few files per run folder; adaptive
         # execution splits a large run over several tasks.
-        writer = df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
+        writer = (df if placed else df.hint("rebalance", *by)).write.mode("overwrite").partitionBy(*by)
         if not fresh:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))

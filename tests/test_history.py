@@ -4,6 +4,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from bookroute import jobs
+from bookroute.operators import history
 from bookroute.operators.history import booking_state, merge_state, state_rows
 from bookroute.plans.context import Context
 
@@ -47,3 +48,14 @@ def test_duplicate_files_agree_with_duckdb(spark, sf01):
     """
     want = {tuple(r) for r in con.execute(sql).fetchall()}
     assert got == want
+
+
+def test_run_states_move_rows_once(spark, sf001, monkeypatch):
+    """One shuffle brings a run's rows together, also if several tasks share a run."""
+    monkeypatch.setattr(history, "EXTRACTS_PER_TASK", 1)
+    ctx = Context(spark, sf001)
+    states = history.run_states(ctx.conformed(), ctx.files.where("counted"))
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    once = booking_state(ctx.conformed(), by=("run_id",))
+    assert sorted(map(repr, states.collect())) == sorted(map(repr, once.collect()))
