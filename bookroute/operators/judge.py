@@ -105,7 +105,8 @@ def judge(
             ),
         }
     )
-    joined = probe.join(first, ["period", "_claim_key"], "left")
+    # Claims are small beside the rows: hashing them spares each task sorting whole rows.
+    joined = probe.join(first.hint("shuffle_hash"), ["period", "_claim_key"], "left")
     first_extract = F.col("claim.claim_extract_id") == F.col("extract_id")
     outcome = (
         F.when(F.col("excluded"), "status")

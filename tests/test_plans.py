@@ -41,3 +41,9 @@ def test_run_rows_push_extract_ids_into_the_scan(spark, sf001):
     p = plan(ctx.conformed(files=ctx.files.where(F.col("run_id") == r)))
     pushed = p.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "GreaterThanOrEqual(extract_id" in pushed and "LessThanOrEqual(extract_id" in pushed
+
+
+def test_judging_does_not_sort_whole_rows(spark, sf001):
+    """Rows meet their keys' claims by a hash of the claims; only the claims are sorted."""
+    p = plan(jobs.route_rows(spark, sf001))
+    assert "ShuffledHashJoin [period" in p and "SortMergeJoin" not in p
