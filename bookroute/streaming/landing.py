@@ -44,6 +44,10 @@ class LandingArea:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.store.read("log", LOG_SCHEMA)
 
+    def entries_of(self, files: DataFrame) -> DataFrame:
+        """The log entries of the extracts in ``files``."""
+        return self.log().join(self._ids(files, "extract_id"), "extract_id", "left_semi")
+
     def rows_of(self, entries: DataFrame) -> DataFrame:
         """The data rows of the extracts in ``entries``, from their landings' folders."""
         landings = [r.landing for r in entries.select("landing").distinct().collect()]

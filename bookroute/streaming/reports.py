@@ -3,7 +3,8 @@ of landed extracts.
 
 The stream follows the log of the landing area, which has an entry per extract,
 and reads the rows of the extracts that a micro-batch names. It may name many;
-they count in arrival order (``landed_at``, then ``extract_id``).
+they count in arrival order (``landed_at``, then ``extract_id``). The landing area
+keeps all rows; where older extracts matter again, they are read there once more.
 
 State lives in tables under the store, every row tagged with the epoch
 (micro-batch id) that wrote it, and each batch overwrites only its own
@@ -70,6 +71,7 @@ class ReportStream:
         self.store = store
         self.rules = rules
         self.legacy = legacy
+        self.area = None  # the landing area followed, known from ``start`` on
 
     # --- state tables ----------------------------------------------------------
 
@@ -103,12 +105,10 @@ class ReportStream:
 
     # --- one micro-batch -------------------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, epoch: int) -> None:
+    def process_batch(self, entries: DataFrame, epoch: int) -> None:
+        """Process the extracts of these ``entries`` of the landing log."""
         e = F.lit(epoch).cast("long")
-        self._write("files", batch.where(F.col("row_no").isNull()).select(*FILE_COLUMNS).withColumn("epoch", e), epoch)
-        self._write(
-            "rows", batch.where(F.col("row_no").isNotNull()).select("extract_id", "row_no", "cells").withColumn("epoch", e), epoch
-        )
+        self._write("files", entries.select(*FILE_COLUMNS).withColumn("epoch", e), epoch)
         seen = self._files(upto=epoch)
         files_now = counted_extracts(seen).join(seen.select("extract_id", "epoch"), "extract_id").persist()
         before = counted_extracts(self._files(before=epoch)).where("counted").select("extract_id")
@@ -120,7 +120,7 @@ class ReportStream:
         any_superseded = superseded.limit(1).count() > 0
         new_counted = files_now.where(F.col("counted") & (F.col("epoch") == epoch))
 
-        rows = conform(self._rows(files_now.where(F.col("epoch") == epoch), epoch), keep=("counted",))
+        rows = conform(self._rows(files_now.where(F.col("epoch") == epoch), entries), keep=("counted",))
         arrived = self.store.stage(flag_filters(rows, self.rules), f"stream-flagged-{epoch}")
         need = ~F.col("excluded") & ~F.col("denied") & (F.col("BookingNo") != "")
         # Copies that a newer one replaces at once are candidates too: for a while they held keys.
@@ -217,19 +217,15 @@ class ReportStream:
     def _holds_key() -> Column:
         return (F.col("BookingNo") == "") | F.equal_null(F.col("_claimer"), F.col("extract_id"))
 
-    def _rows(self, files: DataFrame, epoch: int | None) -> DataFrame:
-        """Data rows of ``files`` joined to their header layout.
+    def _rows(self, files: DataFrame, entries: DataFrame | None) -> DataFrame:
+        """Data rows of ``files`` in the landing area, joined to their header layout.
+        ``entries`` are the files' entries in its log, looked up there if None.
 
         Rows carry all cells, so they stay where they are read: however many extracts
         arrived, their layouts are small beside the rows and are sent to them."""
-        if epoch is None:
-            # The file list tells in which batches' folders the rows lie.
-            arrived = self._files().join(files.select("extract_id"), "extract_id", "left_semi").select("epoch").distinct()
-            epochs = [r.epoch for r in arrived.collect()]
-        else:
-            epochs = [epoch]
-        stored = self._read("rows").where(F.col("epoch").isin(epochs))
-        return attach_files(stored.drop("epoch"), extract_layout(files), files.count() <= MAX_BROADCAST_FILES)
+        if entries is None:
+            entries = self.area.entries_of(files)
+        return attach_files(self.area.rows_of(entries), extract_layout(files), files.count() <= MAX_BROADCAST_FILES)
 
     def _claims(self, before: int, months: list | None = None) -> DataFrame:
         """The effective claim per key: its latest claim row, if it names an extract."""
@@ -334,12 +330,9 @@ class ReportStream:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
-        def process(entries: DataFrame, epoch: int) -> None:
-            rows = area.rows_of(entries)
-            self.process_batch(entries.select(*FILE_COLUMNS).unionByName(rows, allowMissingColumns=True), int(epoch))
-
+        self.area = area
         return (
-            reader.parquet(area.log_dir).writeStream.foreachBatch(process)
+            reader.parquet(area.log_dir).writeStream.foreachBatch(lambda entries, epoch: self.process_batch(entries, int(epoch)))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

@@ -3,6 +3,7 @@ including a newer copy that arrives after other extracts were processed."""
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,6 +181,14 @@ def test_a_batch_reads_only_its_months(streamed):
         assert state.count() and not stream._read(table, months=[april]).count()
 
 
+def test_cells_are_stored_in_the_landing_area_only(spark, streamed):
+    """The stream's own tables hold results and keys, not a second copy of all cells."""
+    _, stream = streamed
+    tables = [p.name for p in Path(stream.store.path("stream")).iterdir()]
+    assert {"files", "out", "claims"} <= set(tables)
+    assert not [t for t in tables if "cells" in spark.read.parquet(stream.store.path("stream", t)).columns]
+
+
 def test_rows_are_not_shuffled_to_their_layouts(spark, streamed):
     """Cells stay where they are read, also when the file list exceeds Spark's own broadcast limit."""
     _, stream = streamed
