@@ -77,7 +77,8 @@ class LandingArea:
         if new.isEmpty():
             return
         body = rows.select("extract_id", "row_no", "cells").join(self._ids(new, "extract_id"), "extract_id", "left_semi")
-        body.write.mode("overwrite").parquet(self.store.path("rows", f"landing={landing}"))
+        # Each extract repeats most of its month's earlier ones; zstd reaches back far enough to use that.
+        body.write.mode("overwrite").option("compression", "zstd").parquet(self.store.path("rows", f"landing={landing}"))
         new.coalesce(1).write.mode("append").parquet(self.log_dir)
 
 

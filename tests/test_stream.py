@@ -201,3 +201,18 @@ def test_rows_are_not_shuffled_to_their_layouts(spark, streamed):
         assert rows.count() == sum(len(extract[-1]) for extract in EXTRACTS)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_repeated_bookings_take_little_room_in_the_landing_area(spark, tmp_path):
+    """Daily extracts repeat the bookings of their month, here made-up cells that hardly compress by themselves."""
+    def room(days: int) -> int:
+        ids = spark.range(0, 20 * days * 400, numPartitions=1).selectExpr(
+            "id div 400 AS extract_id", "int(id % 400) AS row_no", f"id div {400 * days} AS branch")
+        cells = F.array(*[F.md5(F.concat_ws("-", "branch", "row_no", F.lit(i))) for i in range(10)])
+        files = spark.range(20 * days).selectExpr(
+            "id AS extract_id", f"id div {days} AS branch_id", "20250514L AS run_id", "date'2025-05-14' AS run_date",
+            "string(null) AS file_date", "timestamp'2025-05-14 09:00:00' AS landed_at", "array('BookingNo') AS header")
+        LandingArea(spark, str(tmp_path / f"{days}")).land(files, ids.select("extract_id", "row_no", cells.alias("cells")))
+        return sum(p.stat().st_size for p in (tmp_path / f"{days}" / "rows").rglob("*.parquet"))
+
+    assert room(days=6) < 2 * room(days=1)
