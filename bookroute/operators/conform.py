@@ -24,6 +24,12 @@ def attach_files(rows: DataFrame, files: DataFrame, broadcast_ok: bool) -> DataF
     return rows.join(side, "extract_id")
 
 
+def sent_to_rows(files: DataFrame) -> DataFrame:
+    """A list of extracts for a join with rows or keys. It is small beside them and is
+    sent to them, so that they need no shuffle for the join."""
+    return F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
+
+
 def conform(joined: DataFrame, fields: tuple[str, ...] = STANDARD_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned standard fields from rows joined to ``extract_layout``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookroute.operators.conform import MAX_BROADCAST_FILES
+from bookroute.operators.conform import sent_to_rows
 from bookroute.plans.context import Context
 from bookroute.session import job_dir
 from bookroute.sinks.store import Store
@@ -59,8 +59,7 @@ class LandingArea:
     @staticmethod
     def _ids(entries: DataFrame, *columns: str) -> DataFrame:
         """The ids of ``entries``, sent to the rows joined with them, which then need no shuffle."""
-        ids = entries.select(*columns)
-        return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_FILES else ids
+        return sent_to_rows(entries.select(*columns))
 
     def land(self, files: DataFrame, rows: DataFrame) -> None:
         """Add the extracts of ``files`` that are not landed yet, with their ``rows``.

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookroute.operators.conform import MAX_BROADCAST_FILES, attach_files, conform
+from bookroute.operators.conform import MAX_BROADCAST_FILES, attach_files, conform, sent_to_rows
 from bookroute.operators.judge import ARRIVAL_ORDER, flag_filters
 from bookroute.operators.routing import flag_routes, route_rows
 from bookroute.schema import SNAPSHOT_FIELDS
@@ -112,7 +112,7 @@ class ReportStream:
         seen = self._files(upto=epoch)
         files_now = counted_extracts(seen).join(seen.select("extract_id", "epoch"), "extract_id").persist()
         before = counted_extracts(self._files(before=epoch)).where("counted").select("extract_id")
-        superseded = before.join(files_now.where(~F.col("counted")).select("extract_id"), "extract_id", "left_semi")
+        superseded = sent_to_rows(before.join(files_now.where(~F.col("counted")).select("extract_id"), "extract_id", "left_semi"))
         # All that follows concerns the months of the arriving extracts; copies share them.
         months = [r.period for r in files_now.where(F.col("epoch") == epoch).select("period").distinct().collect()]
         # Supersession is decided on the file list; a small check lets the
@@ -148,11 +148,10 @@ class ReportStream:
 
         # Rows kept in this batch: new extracts' survivors, plus rows of earlier
         # extracts that now hold a key passed on by a superseded copy.
-        mine = self._with_claimer(flagged, changed)
-        kept = mine.where(~F.col("excluded") & ~F.col("denied") & self._holds_key()).drop("_claimer")
-        kept_old = None
+        passing = flagged.where(~F.col("excluded") & ~F.col("denied"))
+        kept = self._with_claimer(passing, changed).where(self._holds_key()).drop("_claimer")
         if any_superseded:
-            moved = changed.join(new_counted.select("extract_id"), "extract_id", "left_anti").where(
+            moved = changed.join(sent_to_rows(new_counted.select("extract_id")), "extract_id", "left_anti").where(
                 F.col("extract_id").isNotNull()
             )
             old_files = files_now.where("counted").join(moved.select("extract_id").distinct(), "extract_id", "left_semi")
@@ -167,10 +166,11 @@ class ReportStream:
         displaced = changed.where("old_extract_id IS NOT NULL").join(
             superseded.select(F.col("extract_id").alias("old_extract_id")), "old_extract_id", "left_anti"
         )
-        delta = self._funnel_delta(mine, kept_old, superseded if any_superseded else None, displaced, epoch, months)
+        # Totals and keys both start from the ids of these rows, which meet their claims once for them.
+        kept = self.store.stage(kept.select("extract_id", "row_no", "branch_id", "period", "BookingNo"), f"stream-kept-{epoch}")
+        delta = self._funnel_delta(flagged, kept, superseded if any_superseded else None, displaced, epoch, months)
         self._write("funnel", delta.withColumn("epoch", e), epoch)
-        keyed = kept.where(F.col("BookingNo") != "")
-        self._write("kept", keyed.select("extract_id", "row_no", "branch_id", "period", "BookingNo").withColumn("epoch", e), epoch)
+        self._write("kept", kept.where(F.col("BookingNo") != "").withColumn("epoch", e), epoch)
         self._snapshot(files_now, epoch)
         self._record_withdrawals(files_now, epoch, months)
         files_now.unpersist()
@@ -192,8 +192,8 @@ class ReportStream:
             gone.select("extract_id", "replaced"), "extract_id")
         keyed = F.col("BookingNo") != ""
         keys = kept.where(keyed).select("period", "BookingNo", "extract_id", "replaced").distinct()
-        holders = self._read("candidates", upto=epoch, months=months).select("period", "BookingNo", F.col("extract_id").alias("holder")).distinct().join(
-            lives.select(F.col("extract_id").alias("holder"), "born", F.col("replaced").alias("died")), "holder")
+        holders = self._read("candidates", upto=epoch, months=months).select("period", "BookingNo", F.col("extract_id").alias("holder")).join(
+            sent_to_rows(lives.select(F.col("extract_id").alias("holder"), "born", F.col("replaced").alias("died"))), "holder")
         before = (F.col("born") < F.col("replaced")) & (F.col("died").isNull() | (F.col("died") >= F.col("replaced")))
         after = (F.col("born") <= F.col("replaced")) & (F.col("died").isNull() | (F.col("died") > F.col("replaced")))
         moved = keys.join(holders, ["period", "BookingNo"]).groupBy("period", "BookingNo", "extract_id").agg(
@@ -240,35 +240,27 @@ class ReportStream:
     def _recompute_claims(self, affected: DataFrame, files_now: DataFrame, epoch: int, months: list) -> DataFrame:
         """Claims of the affected keys from all candidates of counted extracts
         and the legacy keys; a legacy key or no candidate gives a null claim."""
-        cand = self._read("candidates", upto=epoch, months=months).join(
-            files_now.where("counted").select("extract_id"), "extract_id", "left_semi"
-        ).join(affected, ["period", "BookingNo"], "left_semi")
-        order = F.struct(F.lit(1).alias("g"), *[F.col(c) for c in ARRIVAL_ORDER], F.col("run_id"))
-        held = self.legacy.join(affected, ["period", "BookingNo"], "left_semi").select(
-            "period", "BookingNo",
-            F.struct(F.lit(0).alias("g"), F.lit(None).cast("timestamp").alias("landed_at"),
-                     F.lit(None).cast("long").alias("extract_id"), F.lit(None).cast("long").alias("run_id")).alias("o"),
-        )
-        best = cand.select("period", "BookingNo", order.alias("o")).unionByName(held).groupBy("period", "BookingNo").agg(
-            F.min("o").alias("o")
-        )
-        claimed = best.select(
-            "period", "BookingNo",
-            F.when(F.col("o.g") == 1, F.col("o.run_id")).alias("run_id"),
-            F.when(F.col("o.g") == 1, F.col("o.extract_id")).alias("extract_id"),
-        )
-        return affected.join(claimed, ["period", "BookingNo"], "left")
-
-    def _funnel_delta(self, mine: DataFrame, kept_old: DataFrame | None, superseded: DataFrame | None,
+        # A key stands in most extracts of its month. Numbering the extracts, one row per
+        # workbook, leaves a plain minimum, which reduces the candidates where they are read.
+        places = files_now.where("counted").select(
+            "extract_id", "run_id", F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)).alias("place"))
+        cand = self._read("candidates", upto=epoch, months=months).select("period", "BookingNo", "extract_id").join(
+            sent_to_rows(places.select("extract_id", "place")), "extract_id")
+        held = self.legacy.select("period", "BookingNo", F.lit(0).alias("place"))
+        first = cand.select("period", "BookingNo", "place").unionByName(held).groupBy("period", "BookingNo").agg(
+            F.min("place").alias("place"))
+        return affected.join(first, ["period", "BookingNo"], "left").join(sent_to_rows(places), "place", "left").drop("place")
+
+    def _funnel_delta(self, arrived: DataFrame, kept: DataFrame, superseded: DataFrame | None,
                       displaced: DataFrame, epoch: int, months: list) -> DataFrame:
-        """Changes to the running funnel per (branch, period) made by this batch."""
-        o = F.when(F.col("excluded"), "status").when(F.col("denied"), "corporate")
-        new = mine.withColumn("outcome", o.when(self._holds_key(), "kept").otherwise("ledger"))
-        sign = F.lit(1)
-        parts = [new.select("branch_id", "period", "outcome", sign.alias("d"))]
-        if kept_old is not None:
-            parts.append(kept_old.select("branch_id", "period", F.lit("kept").alias("outcome"), F.lit(1).alias("d")))
-            parts.append(kept_old.select("branch_id", "period", F.lit("ledger").alias("outcome"), F.lit(-1).alias("d")))
+        """Changes to the running funnel per (branch, period) made by this batch: arrived
+        rows that pass the lists count as dropped by the ledger until they are kept."""
+        o = F.when(F.col("excluded"), "status").when(F.col("denied"), "corporate").otherwise("ledger")
+        parts = [
+            arrived.select("branch_id", "period", o.alias("outcome"), F.lit(1).alias("d")),
+            kept.select("branch_id", "period", F.lit("kept").alias("outcome"), F.lit(1).alias("d")),
+            kept.select("branch_id", "period", F.lit("ledger").alias("outcome"), F.lit(-1).alias("d")),
+        ]
         held = self._read("kept", before=epoch, months=months)
         if held is not None:
             # Rows of extracts whose key an earlier arrival took in this batch.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bookroute.plans.context import Context
 from bookroute.sinks.store import Store
+from bookroute.sources.extracts import counted_extracts
 from bookroute.streaming.landing import LandingArea, land_extracts, run_stream
 from bookroute.streaming.reports import MONTHLY_STATE, ReportStream
 from tests.brute import Model, load, period_of
@@ -203,6 +204,23 @@ def test_rows_are_not_shuffled_to_their_layouts(spark, streamed):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_keys_are_not_shuffled_to_the_list_of_extracts(spark, streamed):
+    """Candidates meet the list where they are read, also when it exceeds Spark's own broadcast limit."""
+    _, stream = streamed
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        may = [dt.date(2025, 5, 1)]
+        keys = stream._read("candidates", months=may).select("period", "BookingNo").distinct()
+        claims = stream._recompute_claims(keys, counted_extracts(stream._files()), 9, may)
+        plan = claims._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning(extract_id" not in plan
+        held = {(r.BookingNo, r.run_id, r.extract_id) for r in claims.collect() if r.extract_id}
+        assert held == {(r.BookingNo, r.run_id, r.extract_id) for r in stream.ledger().collect() if r.extract_id}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_repeated_bookings_take_little_room_in_the_landing_area(spark, tmp_path):
     """Daily extracts repeat the bookings of their month, here made-up cells that hardly compress by themselves."""
     def room(days: int) -> int:
