@@ -334,14 +334,18 @@ class ReportStream:
 
     def _live(self, df: DataFrame) -> DataFrame:
         counted = counted_extracts(self._files()).where("counted").select("extract_id")
-        return df.join(counted, "extract_id", "left_semi")
+        return df.join(sent_to_rows(counted), "extract_id", "left_semi")
 
     def report_rows(self) -> DataFrame:
         """Report rows as they stand: those whose extract still counts and holds
         their key, once each even if the key left the extract and came back."""
         out = self._live(self._read("out").drop("epoch"))
-        held = self._with_claimer(out, self._claims(before=1 << 62)).where(self._holds_key())
-        return held.select(*out.columns).dropDuplicates(["extract_id", "row_no", "route"])
+        key, row = ["period", "BookingNo"], ["extract_id", "row_no", "route"]
+        claims = self._claims(before=1 << 62).select(*key, F.col("extract_id").alias("_claimer"))
+        held = out.where(F.col("BookingNo") != "").join(claims, key).where(self._holds_key()).select(*out.columns)
+        # A row has one key: naming it too finds repeats where the join has put them, without another shuffle.
+        blank = out.where(F.col("BookingNo") == "")
+        return held.dropDuplicates([*key, *row]).unionByName(blank.dropDuplicates(row))
 
     def ledger(self) -> DataFrame:
         held = self.legacy.select("period", "BookingNo", F.col("run_id").cast("long"), F.lit(None).cast("long").alias("extract_id"))

@@ -2,6 +2,7 @@
 including a newer copy that arrives after other extracts were processed."""
 
 import datetime as dt
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -221,6 +222,20 @@ def test_keys_are_not_shuffled_to_the_list_of_extracts(spark, streamed):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_report_rows_are_shuffled_once(spark, streamed):
+    """Whole rows go to the claims of their keys, not to the list of extracts, nor once more to find repeats."""
+    _, stream = streamed
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stream.report_rows()._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(extract_id#\d+L?, \d+\)", plan)
+        # Rows without a key have no claims to go to, so only they are spread by their own ids.
+        assert "hashpartitioning(extract_id" not in plan.split("Union")[0] and plan.count("hashpartitioning(extract_id") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_repeated_bookings_take_little_room_in_the_landing_area(spark, tmp_path):
     """Daily extracts repeat the bookings of their month, here made-up cells that hardly compress by themselves."""
     def room(days: int) -> int:
